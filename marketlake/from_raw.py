@@ -11,22 +11,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake import schemas
 from marketlake.plans import cleaning, metrics, model
 from marketlake.sources.raw import read_raw_catalog
 
 
+class LazyTables(dict):
+    """A dict whose entries are built on first access (and then kept).
+
+    Jobs only build the plans of the tables they use: a metric over the fact
+    never plans reviews or geolocation.
+    """
+
+    def __init__(self, builders: dict):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, key):
+        value = self._builders[key]()
+        self[key] = value
+        return value
+
+    def __contains__(self, key):
+        return key in self._builders
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self):
+        return len(self._builders)
+
+    def keys(self):
+        return self._builders.keys()
+
+    def items(self):
+        return [(k, self[k]) for k in self._builders]
+
+    def values(self):
+        return [self[k] for k in self._builders]
+
+
 def raw_tables(spark: SparkSession, base: str) -> dict:
-    return read_raw_catalog(spark, base)
+    builders = {t: (lambda t=t: read_raw_catalog(spark, base, tables=(t,))[t]) for t in schemas.TABLE_ORDER}
+    return LazyTables(builders)
 
 
 def clean(spark: SparkSession, base: str) -> dict:
-    """The nine clean tables (lazy) from the raw extracts."""
-    return cleaning.clean_tables(raw_tables(spark, base))
+    """The nine clean tables (lazy) from the raw extracts, children against cleaned parents."""
+    raw = raw_tables(spark, base)
+    c = LazyTables({
+        "customers": lambda: cleaning.clean_customers(raw["customers"]),
+        "products": lambda: cleaning.clean_products(raw["products"]),
+        "sellers": lambda: cleaning.clean_sellers(raw["sellers"]),
+        "categories": lambda: cleaning.clean_categories(raw["categories"]),
+        "geolocation": lambda: cleaning.clean_geolocation(raw["geolocation"]),
+        "orders": lambda: cleaning.clean_orders(raw["orders"], c["customers"]),
+        "order_items": lambda: cleaning.clean_order_items(raw["order_items"], c["orders"], c["products"],
+                                                          c["sellers"]),
+        "payments": lambda: cleaning.clean_payments(raw["payments"], c["orders"]),
+        "reviews": lambda: cleaning.clean_reviews(raw["reviews"], c["orders"]),
+    })
+    return c
 
 
 def star(spark: SparkSession, base: str) -> dict:
     """The eight star-schema objects (lazy) from the raw extracts."""
-    return model.star_schema(clean(spark, base))
+    c = clean(spark, base)
+    return LazyTables({
+        "dim_zip_codes": lambda: model.dim_zip_codes(c["geolocation"]),
+        "dim_time": lambda: model.dim_time(c["orders"]),
+        "dim_customer": lambda: model.dim_customer(c["customers"]),
+        "dim_product": lambda: model.dim_product(c["products"], c["categories"]),
+        "dim_seller": lambda: model.dim_seller(c["sellers"]),
+        "dim_order": lambda: model.dim_order(c["orders"]),
+        "dim_payment": lambda: model.dim_payment(c["payments"]),
+        "fact_order_items": lambda: model.fact_order_items(c["order_items"], c["orders"]),
+    })
 
 
 # ---- text, numbers and dates -------------------------------------------------
@@ -204,3 +264,202 @@ def freight_by_state(spark, base, start=None, end=None):
 def state_summary(spark, base, start=None, end=None):
     s = star(spark, base)
     return metrics.state_summary(s["fact_order_items"], s["dim_customer"], start, end)
+
+
+# ---- approximate metrics -----------------------------------------------------
+
+def approx_customers_by_state(spark, base):
+    from marketlake.plans import approx
+    s = star(spark, base)
+    return approx.approx_customers_by_state(s["fact_order_items"], s["dim_customer"])
+
+
+def approx_price_quartiles(spark, base):
+    from marketlake.plans import approx
+    s = star(spark, base)
+    return approx.approx_price_quartiles(s["fact_order_items"], s["dim_product"])
+
+
+# ---- integrity -----------------------------------------------------------------
+
+def check_not_null(spark, base):
+    from marketlake.plans import integrity
+    return integrity.check_not_null(clean(spark, base))
+
+
+def check_primary_keys(spark, base):
+    from marketlake.plans import integrity
+    return integrity.check_primary_keys(clean(spark, base))
+
+
+def check_foreign_keys(spark, base):
+    from marketlake.plans import integrity
+    return integrity.check_foreign_keys(clean(spark, base))
+
+
+def integrity_report(spark, base):
+    from marketlake.plans import integrity
+    return integrity.integrity_report(clean(spark, base))
+
+
+# ---- raw profiles --------------------------------------------------------------
+
+def ingest_raw_catalog(spark, base):
+    from marketlake.sources.raw import ingest_raw_catalog as ingest
+    return ingest(spark, base)
+
+
+def _profile(name, spark, base, *tables):
+    from marketlake.plans import profiling
+    raw = raw_tables(spark, base)
+    args = [raw[t] for t in tables] if tables else [raw]
+    return getattr(profiling, name)(*args)
+
+
+def profile_schema(spark, base):
+    return _profile("profile_schema", spark, base)
+
+
+def profile_summary(spark, base):
+    return _profile("profile_summary", spark, base)
+
+
+def duplicate_rows(spark, base):
+    return _profile("duplicate_rows", spark, base)
+
+
+def duplicate_keys(spark, base):
+    return _profile("duplicate_keys", spark, base)
+
+
+def null_counts(spark, base):
+    return _profile("null_counts", spark, base)
+
+
+def incomplete_rows(spark, base):
+    return _profile("incomplete_rows", spark, base)
+
+
+def sequence_violations(spark, base):
+    return _profile("sequence_violations", spark, base, "orders")
+
+
+def rule_violations(spark, base):
+    return _profile("rule_violations", spark, base)
+
+
+def coordinate_violations(spark, base):
+    return _profile("coordinate_violations", spark, base, "geolocation")
+
+
+def value_distribution(spark, base):
+    return _profile("value_distribution", spark, base)
+
+
+def top_seller_states(spark, base):
+    return _profile("top_seller_states", spark, base, "sellers")
+
+
+def top_catalog_categories(spark, base):
+    return _profile("top_catalog_categories", spark, base, "products", "categories")
+
+
+def geo_density(spark, base):
+    return _profile("geo_density", spark, base, "geolocation")
+
+
+def translation_coverage(spark, base):
+    return _profile("translation_coverage", spark, base, "products", "categories")
+
+
+def monthly_order_counts(spark, base):
+    return _profile("monthly_order_counts", spark, base, "orders")
+
+
+def seller_locations(spark, base):
+    return _profile("seller_locations", spark, base, "sellers", "geolocation")
+
+
+def profile_raw_catalog(spark, base):
+    """All raw profiles as one long report: (report, table_name, item, measure, value).
+
+    Every report's numbers are turned into text measures so that they fit one
+    table; the individual reports keep their own typed columns.
+    """
+    from marketlake.plans import profiling
+    raw = raw_tables(spark, base)
+    reports = {
+        "schema": (profiling.profile_schema(raw), "table_name", "column_name"),
+        "summary": (profiling.profile_summary(raw), "table_name", "column_name"),
+        "duplicate_rows": (profiling.duplicate_rows(raw), "table_name", None),
+        "duplicate_keys": (profiling.duplicate_keys(raw), "table_name", None),
+        "null_counts": (profiling.null_counts(raw), "table_name", "column_name"),
+        "incomplete_rows": (profiling.incomplete_rows(raw), "table_name", None),
+        "sequence_violations": (profiling.sequence_violations(raw["orders"]), None, None),
+        "rule_violations": (profiling.rule_violations(raw), None, "rule"),
+        "coordinate_violations": (profiling.coordinate_violations(raw["geolocation"]), None, None),
+        "value_distribution": (profiling.value_distribution(raw), "column_name", "value"),
+        "top_seller_states": (profiling.top_seller_states(raw["sellers"]), None, "seller_state"),
+        "top_catalog_categories": (profiling.top_catalog_categories(raw["products"], raw["categories"]),
+                                   None, "category"),
+        "translation_coverage": (profiling.translation_coverage(raw["products"], raw["categories"]),
+                                 None, "category"),
+        "monthly_order_counts": (profiling.monthly_order_counts(raw["orders"]), None, "month_end"),
+        "geo_density": (profiling.geo_density(raw["geolocation"]).withColumn(
+            "cell", F.concat_ws(",", "lat_cell", "lng_cell")), None, "cell"),
+    }
+    parts = []
+    for name, (df, table_col, item_col) in reports.items():
+        measures = [c for c in df.columns if c not in (table_col, item_col)]
+        if not measures:
+            measures = ["present"]
+            df = df.withColumn("present", F.lit(True))
+        body = ", ".join(f"'{m}', CAST(`{m}` AS STRING)" for m in measures)
+        table_sql = f"CAST(`{table_col}` AS STRING)" if table_col else "CAST(NULL AS STRING)"
+        item_sql = f"CAST(`{item_col}` AS STRING)" if item_col else "CAST(NULL AS STRING)"
+        parts.append(df.selectExpr(f"'{name}' AS report", f"{table_sql} AS table_name", f"{item_sql} AS item",
+                                   f"stack({len(measures)}, {body}) AS (measure, value)"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---- warehouse jobs --------------------------------------------------------------
+
+def _work_dir(spark, name, base):
+    from marketlake.session import stable_dir
+    return stable_dir(spark, name, base)
+
+
+def clean_all(spark, base):
+    """Write the nine clean tables under the shared folder; (table_name, rows)."""
+    from marketlake.plans import warehouse
+    return warehouse.clean_all(spark, base, _work_dir(spark, "clean", base))
+
+
+def cleaning_audit(spark, base):
+    from marketlake.plans import warehouse
+    return warehouse.cleaning_audit(raw_tables(spark, base), clean(spark, base))
+
+
+def export_clean_csv(spark, base):
+    from marketlake.plans import warehouse
+    return warehouse.export_clean_csv(spark, clean(spark, base), _work_dir(spark, "export", base))
+
+
+def refresh_clean_tables(spark, base):
+    from marketlake.plans import warehouse
+    export = _work_dir(spark, "export", base)
+    warehouse.export_clean_csv(spark, clean(spark, base), export)
+    return warehouse.refresh_clean_tables(spark, export, _work_dir(spark, "published", base))
+
+
+def build_star_schema(spark, base):
+    from marketlake.plans import warehouse
+    return warehouse.build_star_schema(spark, clean(spark, base))
+
+
+def nightly_refresh(spark, base):
+    from marketlake.plans import warehouse
+    return warehouse.nightly_refresh(spark, base, _work_dir(spark, "nightly", base))

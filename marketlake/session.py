@@ -37,7 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
     folder is created and registered; on a cluster it must be set.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    registered = sc.getCheckpointDir()
+    if configured and not registered:
+        sc.setCheckpointDir(configured)
+    path = configured or registered
     if path:
         return path.rstrip("/")
     if not sc.master.startswith("local"):
