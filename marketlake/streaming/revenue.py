@@ -38,7 +38,9 @@ def merge_items_batch(spark: SparkSession, raw_batch: DataFrame, orders: DataFra
     df = keep_first(cleaning.prepare_order_items(raw_batch, orders, products, sellers), KEYS)
     decided = _earlier(spark, f"{base}/keys", batch_id)
     if decided is not None:
-        df = df.join(decided.select(*KEYS), KEYS, "left_anti")
+        # Keys compare null-safely: a null item number equals a null one.
+        d = decided.select(*[F.col(k).alias(f"_d_{k}") for k in KEYS])
+        df = df.join(d, [df[k].eqNullSafe(d[f"_d_{k}"]) for k in KEYS], "left_anti")
     df.select(*KEYS).write.mode("overwrite").parquet(f"{base}/keys/{BATCH}={batch_id}")
     items = cleaning.finish_order_items(df)
     dated = items.join(orders.select("order_id", "order_purchase_timestamp"), "order_id", "inner")

@@ -350,3 +350,40 @@ def fact(clean):
     f["total_item_value"] = [p + (fr if fr is not None and not pd.isna(fr) else Decimal(0))
                              for p, fr in zip(f["price"], f["freight_value"])]
     return f
+
+
+def half_up(numerator, denominator, places=2):
+    q = Decimal(numerator) / Decimal(denominator)
+    return q.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+
+def dim_product(clean):
+    cat = dict(zip(clean["categories"]["product_category_name"], clean["categories"]["product_category_name_english"]))
+    p = clean["products"]
+    return pd.DataFrame({"product_id": p["product_id"], "product_category_name": p["product_category_name"],
+                         "product_category_name_english": [cat.get(c) if c is not None else None
+                                                           for c in p["product_category_name"]]})
+
+
+def dim_payment(clean):
+    rows = []
+    for oid, g in clean["payments"].groupby("order_id"):
+        types = sorted({t for t in g["payment_type"] if t is not None})
+        inst = [int(i) for i in g["payment_installments"] if i is not None and not pd.isna(i)]
+        rows.append((oid, ", ".join(types) if types else None, max(inst) if inst else None))
+    return pd.DataFrame(rows, columns=["order_id", "payment_type", "payment_installments"])
+
+
+def revenue_by(f, key_values):
+    out = {}
+    for k, v in zip(key_values, f["total_item_value"]):
+        out[k] = out.get(k, Decimal(0)) + v
+    return out
+
+
+STATE_NAMES = {"AC": "Acre", "AL": "Alagoas", "AP": "Amapá", "AM": "Amazonas", "BA": "Bahia", "CE": "Ceará",
+               "DF": "Distrito Federal", "ES": "Espírito Santo", "GO": "Goiás", "MA": "Maranhão",
+               "MT": "Mato Grosso", "MS": "Mato Grosso do Sul", "MG": "Minas Gerais", "PA": "Pará",
+               "PB": "Paraíba", "PR": "Paraná", "PE": "Pernambuco", "PI": "Piauí", "RJ": "Rio de Janeiro",
+               "RN": "Rio Grande do Norte", "RS": "Rio Grande do Sul", "RO": "Rondônia", "RR": "Roraima",
+               "SC": "Santa Catarina", "SE": "Sergipe", "SP": "São Paulo", "TO": "Tocantins"}
