@@ -24,11 +24,12 @@ def impute_by_mode(df: DataFrame, value: str, city: str, state: str, state_domai
     """Fill a null ``value`` with the mode of its (city, state), else of its state.
 
     Only the non-null values of ``df`` vote; ties go to the smallest value; a
-    null city or state never matches a group. Rows that already have a value
-    pass through untouched and are never shuffled: only the rows to fill are
-    joined to the two small mode tables. The per-state table has at most one
-    row per state code; when the state column is validated against a fixed
-    domain (``state_domain_size``) it is broadcast, since its size is bounded.
+    null city or state never matches a group. The mode tables hold one row
+    per (city, state) and per state. The per-state table is bounded by the
+    state domain when the state column is validated against a fixed list
+    (``state_domain_size``), so it is broadcast; the per-city join is left to
+    adaptive execution, which broadcasts it when its measured size is small
+    and otherwise splits skewed cities. The input is read once.
     """
     votes = df.filter(F.col(value).isNotNull())
     by_city = group_mode(votes.filter(F.col(city).isNotNull() & F.col(state).isNotNull()),
@@ -36,9 +37,7 @@ def impute_by_mode(df: DataFrame, value: str, city: str, state: str, state_domai
     by_state = group_mode(votes.filter(F.col(state).isNotNull()), [state], value, "_mode_state")
     if state_domain_size is not None:
         by_state = F.broadcast(by_state)
-    todo = df.filter(F.col(value).isNull())
-    filled = (todo.join(by_city, on=[city, state], how="left")
-                  .join(by_state, on=[state], how="left")
-                  .withColumn(value, F.coalesce(F.col("_mode_city"), F.col("_mode_state")))
-                  .drop("_mode_city", "_mode_state"))
-    return df.filter(F.col(value).isNotNull()).unionByName(filled.select(*df.columns))
+    return (df.join(by_city, on=[city, state], how="left")
+              .join(by_state, on=[state], how="left")
+              .withColumn(value, F.coalesce(F.col(value), F.col("_mode_city"), F.col("_mode_state")))
+              .select(*df.columns))

@@ -190,7 +190,10 @@ def prepare_order_items(raw: DataFrame, orders=None, products=None, sellers=None
     df = drop_empty_rows(raw, _raw_cols("order_items"))
     df = df.withColumns({c: normalize_text(c) for c in ("order_id", "product_id", "seller_id")})
     df = df.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    for column, parent in (("order_id", orders), ("product_id", products), ("seller_id", sellers)):
+    # The three parent filters commute. The large order filter runs last, so
+    # that its order_id partitioning also serves the first-copy step (keyed
+    # by order_id and item number) and the fact's join to orders.
+    for column, parent in (("seller_id", sellers), ("product_id", products), ("order_id", orders)):
         if parent is not None:
             df = keep_referenced(df, column, parent, column)
     return df.withColumn("order_item_id", parse_whole("order_item_id"))
