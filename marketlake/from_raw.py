@@ -284,22 +284,22 @@ def approx_price_quartiles(spark, base):
 
 def check_not_null(spark, base):
     from marketlake.plans import integrity
-    return integrity.check_not_null(clean(spark, base))
+    return integrity.check_not_null(stored_clean(spark, base))
 
 
 def check_primary_keys(spark, base):
     from marketlake.plans import integrity
-    return integrity.check_primary_keys(clean(spark, base))
+    return integrity.check_primary_keys(stored_clean(spark, base))
 
 
 def check_foreign_keys(spark, base):
     from marketlake.plans import integrity
-    return integrity.check_foreign_keys(clean(spark, base))
+    return integrity.check_foreign_keys(stored_clean(spark, base))
 
 
 def integrity_report(spark, base):
     from marketlake.plans import integrity
-    return integrity.integrity_report(clean(spark, base))
+    return integrity.integrity_report(stored_clean(spark, base))
 
 
 # ---- raw profiles --------------------------------------------------------------
@@ -408,6 +408,8 @@ def profile_raw_catalog(spark, base):
         "geo_density": (profiling.geo_density(raw["geolocation"]).withColumn(
             "cell", F.concat_ws(",", "lat_cell", "lng_cell")), None, "cell"),
     }
+    samples = profiling.offender_samples(raw)
+    reports["samples"] = (samples.withColumn("present", F.lit(True)), "table_name", "check")
     parts = []
     for name, (df, table_col, item_col) in reports.items():
         measures = [c for c in df.columns if c not in (table_col, item_col)]
@@ -432,6 +434,21 @@ def _work_dir(spark, name, base):
     return stable_dir(spark, name, base)
 
 
+def stored_clean(spark, base) -> dict:
+    """The nine clean tables, written once under the shared folder and read back.
+
+    Jobs that read many clean tables (checks, audit, export, star schema) use
+    this instead of the lazy plans, so every cleaner runs exactly once and the
+    lineage is cut at the written tables. Each call writes a new folder, so
+    concurrent jobs never read tables that another job is replacing.
+    """
+    from marketlake.plans import warehouse
+    from marketlake.session import run_dir
+    folder = run_dir(spark, "clean-run")
+    warehouse.clean_all(spark, base, folder)
+    return warehouse.read_clean_tables(spark, folder)
+
+
 def clean_all(spark, base):
     """Write the nine clean tables under the shared folder; (table_name, rows)."""
     from marketlake.plans import warehouse
@@ -440,24 +457,24 @@ def clean_all(spark, base):
 
 def cleaning_audit(spark, base):
     from marketlake.plans import warehouse
-    return warehouse.cleaning_audit(raw_tables(spark, base), clean(spark, base))
+    return warehouse.cleaning_audit(raw_tables(spark, base), stored_clean(spark, base))
 
 
 def export_clean_csv(spark, base):
     from marketlake.plans import warehouse
-    return warehouse.export_clean_csv(spark, clean(spark, base), _work_dir(spark, "export", base))
+    return warehouse.export_clean_csv(spark, stored_clean(spark, base), _work_dir(spark, "export", base))
 
 
 def refresh_clean_tables(spark, base):
     from marketlake.plans import warehouse
     export = _work_dir(spark, "export", base)
-    warehouse.export_clean_csv(spark, clean(spark, base), export)
+    warehouse.export_clean_csv(spark, stored_clean(spark, base), export)
     return warehouse.refresh_clean_tables(spark, export, _work_dir(spark, "published", base))
 
 
 def build_star_schema(spark, base):
     from marketlake.plans import warehouse
-    return warehouse.build_star_schema(spark, clean(spark, base))
+    return warehouse.build_star_schema(spark, stored_clean(spark, base))
 
 
 def nightly_refresh(spark, base):

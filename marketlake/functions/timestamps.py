@@ -6,9 +6,10 @@ Accepted forms, tried in this order on the trimmed text:
     dd/MM/yyyy HH:mm:ss, dd/MM/yyyy HH:mm, dd/MM/yyyy
 
 Dates are always read day first. The whole text must match; missing time
-parts are zero; impossible dates give null. The parts are extracted with one
-regex per date layout and assembled with ``try_make_timestamp_ntz``, which
-returns null for impossible calendar dates and never consults a time zone.
+parts are zero; impossible dates give null. Each form is rewritten with one
+rewrite per form into 'yyyy-MM-dd HH:mm:ss' text, which is cast to
+timestamp_ntz: the cast returns null for impossible calendar dates and never
+consults a time zone.
 """
 
 from __future__ import annotations
@@ -18,34 +19,36 @@ from pyspark.sql import Column
 from marketlake.functions.sqltext import Sql, arg, column
 from marketlake.functions.text import strip_whitespace_sql
 
-_ISO = ("^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-        "(?:(?: ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)|(?:T([0-9]{2}):([0-9]{2}):([0-9]{2})))?$")
-_DAY_FIRST = "^([0-9]{2})/([0-9]{2})/([0-9]{4})(?: ([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?)?$"
-
-
-def _group(s: str, pattern: str, idx: int) -> str:
-    # regexp_extract gives '' for a group that did not take part in the match.
-    return f"CAST(nullif(regexp_extract({s}, '{pattern}', {idx}), '') AS INT)"
-
-
-def _assemble(year, month, day, hour, minute, second) -> str:
-    hour, minute, second = (f"coalesce({x}, 0)" for x in (hour, minute, second))
-    return (f"CASE WHEN {hour} <= 23 AND {minute} <= 59 AND {second} <= 59 THEN "
-            f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, {second}) END")
+# The accepted forms, each with the rewrite that turns it into the canonical
+# 'yyyy-MM-dd HH:mm:ss' text. Day-first dates are reordered.
+_FORMS = (
+    ("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", None),
+    ("^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2})$", "$1:00"),
+    ("^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})$", "$1 $2"),
+    ("^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1 00:00:00"),
+    ("^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4"),
+    ("^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4:00"),
+    ("^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1 00:00:00"),
+)
+
+
+def canonical_timestamp_text_sql(c) -> Sql:
+    """The trimmed text rewritten as 'yyyy-MM-dd HH:mm:ss', or null if no form matches."""
+    s = strip_whitespace_sql(c)
+    arms = " ".join(
+        f"WHEN {s} RLIKE '{pattern}' THEN " + (s if rewrite is None else f"regexp_replace({s}, '{pattern}', '{rewrite}')")
+        for pattern, rewrite in _FORMS)
+    return Sql(f"CASE {arms} END")
 
 
 def parse_timestamp_sql(c) -> Sql:
-    """Raw text to timestamp_ntz under the accepted forms; otherwise null."""
-    s = strip_whitespace_sql(c)
-    iso = _assemble(_group(s, _ISO, 1), _group(s, _ISO, 2), _group(s, _ISO, 3),
-                    f"coalesce({_group(s, _ISO, 4)}, {_group(s, _ISO, 7)})",
-                    f"coalesce({_group(s, _ISO, 5)}, {_group(s, _ISO, 8)})",
-                    f"coalesce({_group(s, _ISO, 6)}, {_group(s, _ISO, 9)})")
-    day_first = _assemble(_group(s, _DAY_FIRST, 3), _group(s, _DAY_FIRST, 2), _group(s, _DAY_FIRST, 1),
-                          _group(s, _DAY_FIRST, 4), _group(s, _DAY_FIRST, 5), _group(s, _DAY_FIRST, 6))
-    return Sql(f"CASE WHEN {s} RLIKE '{_ISO}' THEN {iso} "
-               f"WHEN {s} RLIKE '{_DAY_FIRST}' THEN {day_first} "
-               f"ELSE CAST(NULL AS TIMESTAMP_NTZ) END")
+    """Raw text to timestamp_ntz under the accepted forms; otherwise null.
+
+    The canonical text is cast without any time zone; the cast rejects
+    impossible dates and clock values. Year 0 is not a calendar year here.
+    """
+    t = canonical_timestamp_text_sql(c)
+    return Sql(f"try_cast(CASE WHEN NOT startswith({t}, '0000') THEN {t} END AS TIMESTAMP_NTZ)")
 
 
 def ntz_literal_sql(value) -> Sql:

@@ -303,6 +303,45 @@ def seller_locations(sellers: DataFrame, geolocation: DataFrame, box=rules.MAP_B
                     "latitude", "longitude"))
 
 
+
+def offender_samples(raw: dict, n: int = 5) -> DataFrame:
+    """Example rows of each raw-data problem: (check, table_name, row_json).
+
+    Up to ``n`` rows per check, the first in export order: rows with a null
+    column, repeated keys, reversed order timestamps, rule breaks and
+    coordinates outside the wide box.
+    """
+    from marketlake.operators.rows import sample_offenders
+
+    def sample(check, table, rule):
+        df = raw[table]
+        cols = _columns(table)
+        picked = sample_offenders(df, rule, n)
+        return picked.select(F.lit(check).alias("check"), F.lit(schemas.raw_name(table)).alias("table_name"),
+                             F.to_json(F.struct(*cols)).alias("row_json"))
+
+    parts = []
+    for table in _tables(raw):
+        parts.append(sample("incomplete_row", table,
+                            reduce(lambda a, b: a | b, [F.col(c).isNull() for c in _columns(table)])))
+    orders = raw["orders"]
+    p, a = parse_timestamp("order_purchase_timestamp"), parse_timestamp("order_approved_at")
+    c, d = parse_timestamp("order_delivered_carrier_date"), parse_timestamp("order_delivered_customer_date")
+    parts.append(sample("approved_before_purchase", "orders", F.coalesce(a < p, F.lit(False))))
+    parts.append(sample("carrier_before_approval", "orders", F.coalesce(c < a, F.lit(False))))
+    parts.append(sample("delivery_before_carrier", "orders", F.coalesce(d < c, F.lit(False))))
+    parts.append(sample("price_not_positive", "order_items", F.coalesce(parse_number("price") <= 0, F.lit(False))))
+    parts.append(sample("payment_not_positive", "payments",
+                        F.coalesce(parse_number("payment_value") <= 0, F.lit(False))))
+    score = parse_number("review_score")
+    parts.append(sample("score_out_of_range", "reviews", F.coalesce((score < 1) | (score > 5), F.lit(False))))
+    lat, lng = parse_number("geolocation_lat"), parse_number("geolocation_lng")
+    (lat_lo, lat_hi), (lng_lo, lng_hi) = rules.WIDE_BOX
+    parts.append(sample("coordinate_outside_box", "geolocation",
+                        F.coalesce((lat < lat_lo) | (lat > lat_hi) | (lng < lng_lo) | (lng > lng_hi), F.lit(False))))
+    return _union(parts)
+
+
 # ---- Reference SQL (DuckDB) for the profiles above -------------------------------
 # Each statement reads the raw extracts as views named after them (raw_orders,
 # ...), applies the read-null tokens itself, and states what the matching

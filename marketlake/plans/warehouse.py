@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,10 +26,6 @@ from marketlake.plans import cleaning, integrity, metrics, model
 from marketlake.operators.rows import drop_empty_rows, drop_exact_copies
 from marketlake.sources.raw import read_raw_catalog
 
-PARENTS_FIRST = ("customers", "products", "sellers", "categories", "geolocation",
-                 "orders", "order_items", "payments", "reviews")
-
-
 def _write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
     """Write ``df`` (replacing ``path``) and return the number of rows written."""
     obs = Observation()
@@ -40,15 +37,23 @@ def _report(spark: SparkSession, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+# Tables whose cleaning depends only on tables of earlier groups; the tables
+# of one group are written concurrently.
+CLEANING_GROUPS = (("customers", "products", "sellers", "categories", "geolocation"),
+                   ("orders",),
+                   ("order_items", "payments", "reviews"))
+
+
 def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str = "parquet") -> DataFrame:
     """Clean the nine raw extracts, parents first, and write the clean tables.
 
     Each parent is written and read back before its children are cleaned, so
     children are filtered against the stored parent (the lineage is cut at
-    each table and nothing is recomputed). Returns (table_name, rows).
+    each table and nothing is recomputed). Independent tables are submitted
+    as concurrent Spark jobs. Returns (table_name, rows).
     """
     raw = read_raw_catalog(spark, raw_base, fmt)
-    stored, counts = {}, []
+    stored, counts = {}, {}
     cleaners = {
         "customers": lambda: cleaning.clean_customers(raw["customers"]),
         "products": lambda: cleaning.clean_products(raw["products"]),
@@ -61,12 +66,17 @@ def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str = "par
         "payments": lambda: cleaning.clean_payments(raw["payments"], stored["orders"]),
         "reviews": lambda: cleaning.clean_reviews(raw["reviews"], stored["orders"]),
     }
-    for table in PARENTS_FIRST:
+
+    def write(table):
         path = f"{out_base.rstrip('/')}/{table}"
-        counts.append((table, _write_counted(cleaners[table](), path)))
-        stored[table] = spark.read.schema(schemas.CLEAN_SCHEMAS[table]).parquet(path)
-    order = {t: i for i, t in enumerate(schemas.TABLE_ORDER)}
-    return _report(spark, sorted(counts, key=lambda r: order[r[0]]), "table_name string, rows long")
+        return table, path, _write_counted(cleaners[table](), path)
+
+    with ThreadPoolExecutor(max_workers=len(max(CLEANING_GROUPS, key=len))) as pool:
+        for group in CLEANING_GROUPS:
+            for table, path, rows in pool.map(write, group):
+                counts[table] = rows
+                stored[table] = spark.read.schema(schemas.CLEAN_SCHEMAS[table]).parquet(path)
+    return _report(spark, [(t, counts[t]) for t in schemas.TABLE_ORDER], "table_name string, rows long")
 
 
 def read_clean_tables(spark: SparkSession, base: str) -> dict:
