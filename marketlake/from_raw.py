@@ -408,6 +408,8 @@ def profile_raw_catalog(spark, base):
         "geo_density": (profiling.geo_density(raw["geolocation"]).withColumn(
             "cell", F.concat_ws(",", "lat_cell", "lng_cell")), None, "cell"),
     }
+    reports["seller_density"] = (profiling.seller_density(raw["sellers"], raw["geolocation"]).withColumn(
+        "cell", F.concat_ws(",", "lat_cell", "lng_cell")), None, "cell")
     samples = profiling.offender_samples(raw)
     reports["samples"] = (samples.withColumn("present", F.lit(True)), "table_name", "check")
     parts = []

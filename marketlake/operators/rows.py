@@ -53,13 +53,6 @@ def keep_referenced(df: DataFrame, column: str, parent: DataFrame, parent_column
     return df.join(keys, on=column, how="left_semi")
 
 
-def drop_referenced_missing(df: DataFrame, column: str, parent: DataFrame,
-                            parent_column: str) -> DataFrame:
-    """Rows whose non-null ``column`` has no parent row (orphans)."""
-    keys = parent.select(F.col(parent_column).alias(column))
-    return df.filter(F.col(column).isNotNull()).join(keys, on=column, how="left_anti")
-
-
 def require(df: DataFrame, columns) -> DataFrame:
     """Drop rows that lack any of ``columns``."""
     return df.dropna(how="any", subset=list(columns))

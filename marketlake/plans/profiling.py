@@ -304,6 +304,14 @@ def seller_locations(sellers: DataFrame, geolocation: DataFrame, box=rules.MAP_B
 
 
 
+
+def seller_density(sellers: DataFrame, geolocation: DataFrame, cell: float = 1.0, box=rules.MAP_BOX) -> DataFrame:
+    """Raw seller rows per grid cell, each seller placed as in ``seller_locations``."""
+    placed = seller_locations(sellers, geolocation, box)
+    return (placed.groupBy(F.floor(F.col("latitude") / cell).cast("long").alias("lat_cell"),
+                           F.floor(F.col("longitude") / cell).cast("long").alias("lng_cell"))
+            .agg(F.count(F.lit(1)).alias("sellers")))
+
 def offender_samples(raw: dict, n: int = 5) -> DataFrame:
     """Example rows of each raw-data problem: (check, table_name, row_json).
 

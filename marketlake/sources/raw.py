@@ -34,7 +34,8 @@ def null_read_tokens(df: DataFrame, columns, tokens=rules.READ_NULL_TOKENS) -> D
     })
 
 
-def _export_order(fmt: str):
+def export_order(fmt: str):
+    """The export-order struct column of a raw read: (file, row[, seq])."""
     if fmt == "parquet":
         return F.struct(F.col("_metadata.file_path").alias("file"),
                         F.col("_metadata.row_index").alias("row"))
@@ -75,7 +76,7 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
         df = reader.format(fmt).load(path)
     cols = list(schemas.raw_columns(table))
     if with_order:
-        df = df.select(*cols, _export_order(fmt).alias(ORDER))
+        df = df.select(*cols, export_order(fmt).alias(ORDER))
     return null_read_tokens(spread_small_input(df), cols)
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators.rows import keep_first, keep_referenced
 from marketlake.plans import cleaning
-from marketlake.sources.raw import _export_order, null_read_tokens, raw_schema
+from marketlake.sources.raw import export_order, null_read_tokens, raw_schema
 
 BATCH = "batch_id"
 
@@ -67,7 +67,7 @@ def raw_order_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
         reader = reader.option("pathGlobFilter", glob)
     df = reader.parquet(source)
     cols = list(schemas.raw_columns("orders"))
-    return null_read_tokens(df.select(*cols, _export_order("parquet").alias(schemas.ORDER_COLUMN)), cols)
+    return null_read_tokens(df.select(*cols, export_order("parquet").alias(schemas.ORDER_COLUMN)), cols)
 
 
 def stream_clean_orders(spark: SparkSession, source: str, customers: DataFrame, target: str, checkpoint: str,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators.rows import keep_first
 from marketlake.plans import cleaning
-from marketlake.sources.raw import _export_order, null_read_tokens, raw_schema
+from marketlake.sources.raw import export_order, null_read_tokens, raw_schema
 
 BATCH = "batch_id"
 KEYS = ["order_id", "order_item_id"]
@@ -62,7 +62,7 @@ def raw_item_stream(spark: SparkSession, source: str, files_per_batch: int = 1,
         reader = reader.option("pathGlobFilter", glob)
     df = reader.parquet(source)
     cols = list(schemas.raw_columns("order_items"))
-    return null_read_tokens(df.select(*cols, _export_order("parquet").alias(schemas.ORDER_COLUMN)), cols)
+    return null_read_tokens(df.select(*cols, export_order("parquet").alias(schemas.ORDER_COLUMN)), cols)
 
 
 def stream_monthly_revenue(spark: SparkSession, source: str, orders: DataFrame, products: DataFrame,

@@ -112,3 +112,19 @@ def test_order_stream_restarts_without_loss(spark, base):
     q.awaitTermination()
     got = _rows(order_stream.read_clean_orders(spark, f"{work}/out"))
     assert got == _rows(from_raw.clean_orders(spark, base))
+
+
+def test_order_batches_replay_changes_nothing(spark, base):
+    from marketlake.sources.raw import raw_path, read_raw_table
+    work = tempfile.mkdtemp(prefix="upsert-")
+    customers = from_raw.clean_customers(spark, base)
+    raw = read_raw_table(spark, raw_path(base, "orders"), "orders")
+    cut = raw.count() // 3
+    row = F.col(f"{schemas.ORDER_COLUMN}.row")
+    batches = [raw.filter(row < cut), raw.filter((row >= cut) & (row < 2 * cut)), raw.filter(row >= 2 * cut)]
+    for i, batch in enumerate(batches):
+        order_stream.merge_orders_batch(spark, batch, customers, f"{work}/orders", i)
+    before = _rows(order_stream.read_clean_orders(spark, f"{work}/orders"))
+    order_stream.merge_orders_batch(spark, batches[1], customers, f"{work}/orders", 1)
+    after = _rows(order_stream.read_clean_orders(spark, f"{work}/orders"))
+    assert before == after == _rows(from_raw.clean_orders(spark, base))
