@@ -99,12 +99,17 @@ def normalize_text_sql(c, null_tokens=rules.NORMALIZED_NULL_TOKENS) -> Sql:
     Latin-1 misread, fold to ASCII, collapse white space; empty becomes null.
     Pure-ASCII values skip the repair and fold, which cannot change them.
     """
+    raw = arg(c)
     s = strip_whitespace_sql(c)
     slow = collapse_ascii_whitespace_sql(fold_to_ascii_sql(repair_latin1_misread_sql(s)))
     fast = collapse_ascii_whitespace_sql(s)
-    return Sql(
-        f"nullif(CASE WHEN upper({s}) IN {in_list(null_tokens)} THEN NULL "
-        f"WHEN {s} RLIKE '^[\\\\x{{0}}-\\\\x{{7f}}]*$' THEN {fast} ELSE {slow} END, '')")
+    full = (f"nullif(CASE WHEN upper({s}) IN {in_list(null_tokens)} THEN NULL "
+            f"WHEN {s} RLIKE '^[\\\\x{{0}}-\\\\x{{7f}}]*$' THEN {fast} ELSE {slow} END, '')")
+    # Most values are already clean: printable ASCII words separated by
+    # single spaces. The rule leaves them unchanged unless they spell a null
+    # token, so one anchored match settles them.
+    return Sql(f"CASE WHEN {raw} RLIKE '^[!-~]+( [!-~]+)*$' THEN "
+               f"(CASE WHEN upper({raw}) IN {in_list(null_tokens)} THEN NULL ELSE {raw} END) ELSE {full} END")
 
 
 def title_case_sql(c) -> Sql:

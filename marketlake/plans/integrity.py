@@ -100,18 +100,31 @@ def violation_flags(clean: dict, table: str, required=None, keys=None, relations
 
 
 def integrity_report(clean: dict, required=None, keys=None, relations=None) -> DataFrame:
-    """Rows breaking each rule, per table: (table_name, rule, violations)."""
-    parts = []
-    for table in schemas.TABLE_ORDER:
-        flags = violation_flags(clean, table, required, keys, relations)
-        rules = flags.columns
-        if not rules:
-            continue
-        counts = flags.agg(*[F.count_if(F.col(f"`{r}`")).alias(f"c{i}") for i, r in enumerate(rules)])
-        stacked = ", ".join(f"'{r}', c{i}" for i, r in enumerate(rules))
-        parts.append(counts.selectExpr(f"'{table}' AS table_name",
-                                       f"stack({len(rules)}, {stacked}) AS (rule, violations)"))
-    return _union(parts)
+    """Rows breaking each rule, per table: (table_name, rule, violations).
+
+    Built from the three aggregate-first checks, so no row-level join runs:
+    key violations are the rows of repeated or partly null keys, and
+    foreign-key violations the child rows of missing parent values. Every
+    applicable rule appears, with 0 when nothing breaks it.
+    """
+    required = required or schemas.REQUIRED_COLUMNS
+    keys = keys or schemas.PRIMARY_KEYS
+    relations = relations or schemas.FOREIGN_KEYS
+    spark = next(iter(clean.values())).sparkSession
+    rules = ([(t, f"not_null:{c}") for t, cols in required.items() for c in cols]
+             + [(t, "primary_key") for t in keys]
+             + [(child, f"foreign_key:{col}") for child, col, _, _ in relations])
+    all_rules = spark.createDataFrame(rules, "table_name string, rule string")
+    not_null = check_not_null(clean, required).select(
+        "table_name", F.concat(F.lit("not_null:"), "column_name").alias("rule"), F.col("null_rows").alias("n"))
+    key_rows = check_primary_keys(clean, keys).groupBy("table_name").agg(F.sum("rows").alias("n")).select(
+        "table_name", F.lit("primary_key").alias("rule"), "n")
+    orphans = check_foreign_keys(clean, relations).groupBy("relation").agg(F.sum("rows").alias("n")).select(
+        F.split("relation", "[.]")[0].alias("table_name"),
+        F.concat(F.lit("foreign_key:"), F.split("relation", "[.]")[1]).alias("rule"), "n")
+    found = not_null.unionByName(key_rows).unionByName(orphans)
+    return (all_rules.join(found, ["table_name", "rule"], "left")
+            .select("table_name", "rule", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations")))
 
 
 def violations_per_table(clean: dict) -> DataFrame:

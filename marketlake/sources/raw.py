@@ -18,6 +18,8 @@ from marketlake import rules, schemas
 from marketlake.functions.sqltext import ident, in_list
 
 ORDER = schemas.ORDER_COLUMN
+# Column added by spread_small_input (the task a small input was spread to).
+SPREAD_COLUMN = "_spread_task"
 
 
 def raw_path(base: str, table: str, fmt: str = "parquet") -> str:
@@ -90,7 +92,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # The task number is not deterministic, so Catalyst keeps the row
+        # filters of later steps above the repartition instead of pushing
+        # them (with the text rules they contain) into the single scan task.
+        # The always-true filter keeps the column from being pruned away.
+        spread = df.repartition(cores).withColumn(SPREAD_COLUMN, F.spark_partition_id())
+        return spread.filter(F.col(SPREAD_COLUMN) >= 0)
     return df
 
 
