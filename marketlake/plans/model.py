@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import round_half_away
-from marketlake.operators.lookup import join_small
 from marketlake.operators.modes import group_mode
 
 
@@ -45,17 +44,18 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "customer_city", "customer_state", "customer_zip_code_prefix")
 
 
-def dim_product(products: DataFrame, categories: DataFrame, category_limit: int = 100_000) -> DataFrame:
+def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with their English category name (null when untranslated).
 
-    The translation table is a dictionary of category names, so it is joined
-    as a broadcast when it holds at most ``category_limit`` rows (checked), and
-    with a shuffle join otherwise.
+    The translation table is a dictionary of category names. The join is a
+    plain left join: adaptive execution measures the dictionary after its
+    de-duplication shuffle and broadcasts it when it is small, or keeps a
+    shuffle join when it is not, without a separate counting job.
     """
     names = categories.select("product_category_name", "product_category_name_english")
-    joined = join_small(products, names, "product_category_name", "left", category_limit)
-    return joined.select("product_id", "product_category_name", "product_category_name_english",
-                         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm")
+    return (products.join(names, "product_category_name", "left")
+            .select("product_id", "product_category_name", "product_category_name_english",
+                    "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"))
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
