@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import rules, schemas
@@ -217,13 +217,15 @@ def value_distribution(raw: dict, columns=DISTRIBUTION_COLUMNS) -> DataFrame:
     """Frequency and share of each raw value of the chosen columns (nulls left out)."""
     parts = []
     for table, column in columns:
-        counts = (raw[table].filter(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
-        # The share window runs over the value counts, not over the rows.
-        total = F.sum("rows").over(Window.partitionBy())
-        parts.append(counts.select(F.lit(column).alias("column_name"), "value", "rows",
-                                   (F.col("rows") * 100.0 / total).alias("share")))
-    return _union(parts)
+        parts.append(raw[table].filter(F.col(column).isNotNull())
+                     .groupBy(F.lit(column).alias("column_name"), F.col(column).alias("value"))
+                     .agg(F.count(F.lit(1)).alias("rows")))
+    counts = _union(parts)
+    # Each value's share of its column: the per-column totals (one row per
+    # column) are joined back on the column name.
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("_total"))
+    return (counts.join(F.broadcast(totals), "column_name")
+            .select("column_name", "value", "rows", (F.col("rows") * 100.0 / F.col("_total")).alias("share")))
 
 
 def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
