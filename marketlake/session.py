@@ -16,8 +16,23 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.maxPlanStringLength": str(2 * 1024 * 1024),
 }
 
+# Longest plan text kept in logs and execution events. The cleaning plans
+# embed large constant tables (the Unicode fold), and adaptive execution
+# renders the plan text again after every stage, so unbounded text would
+# cost driver memory without telling anyone more.
+PLAN_TEXT_LIMIT = 2 * 1024 * 1024
+
+
+def limit_plan_text(spark: SparkSession, limit: int = PLAN_TEXT_LIMIT) -> None:
+    """Cap ``spark.sql.maxPlanStringLength`` at ``limit`` unless it is already lower."""
+    current = spark.conf.get("spark.sql.maxPlanStringLength", None)
+    digits = "".join(ch for ch in str(current or "") if ch.isdigit())
+    if not digits or int(digits) > limit:
+        spark.conf.set("spark.sql.maxPlanStringLength", str(limit))
+
 
 def build_session(master: str | None = None, app_name: str = "marketlake", conf: dict | None = None) -> SparkSession:
     """A SparkSession with the recommended settings (overridable by ``conf``)."""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from marketlake import rules, schemas
 from marketlake.functions.sqltext import ident, in_list
+from marketlake.session import limit_plan_text
 
 ORDER = schemas.ORDER_COLUMN
 # Column added by spread_small_input (the task a small input was spread to).
@@ -66,6 +67,7 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
     first and RawTableError is raised when a declared column is missing; the
     optional ``noise_flag`` reads as null when absent.
     """
+    limit_plan_text(spark)
     if validate:
         found = spark.read.format(fmt).options(header=True).load(path).columns
         missing = [c for c in schemas.RAW_TABLES[table][1] if c not in found]

@@ -19,6 +19,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="marketlake-test-")
     session = build_session("local[4]", conf={
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": scratch,
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
