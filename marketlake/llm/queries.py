@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import packing, storage, token_counts, token_files
+from marketlake.llm import mixing, packing, simhash, storage, token_counts, token_files
 
 END_ID = 1
 
@@ -32,3 +32,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), _tokenizer("word_bpe_49k.json"), 2048, END_ID)
     digests = storage.stored(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return packing.pack(digests, 2048)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the default mix takes, in training order."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    sizes = storage.stored(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
+    plan = mixing.planned(sizes, size="size")
+    return plan.select("doc.doc_id", "size", "source_size", "target", "taken", F.get("copies", F.lit(0))["position"].alias("position")).orderBy("position", "doc_id")
+
+
+def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over three-word runs differ in at most three bits."""
+    found = simhash.near_copies(spark.read.parquet(f"{folder}/documents.parquet"), length=3, bits=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
