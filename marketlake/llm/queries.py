@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import mixing, packing, simhash, storage, token_counts, token_files
+from marketlake.llm import inner_products, mixing, packing, simhash, storage, token_counts, token_files, vector_copies
+from marketlake.llm.vectors import whole_vectors
 
 END_ID = 1
 
@@ -46,3 +47,16 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over three-word runs differ in at most three bits."""
     found = simhash.near_copies(spark.read.parquet(f"{folder}/documents.parquet"), length=3, bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_copies_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_copies.near_copies(rows, whole_vectors(rows), cosine=0.95)
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding, in steps of 1/1024 of a component."""
+    vectors = whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    vectors = storage.stored(vectors.select("id", F.transform("v", lambda x: F.floor(1024 * x).cast("double")).alias("v")))
+    return inner_products.top_products(vectors.where(F.col("id") % 100 == 0), vectors, k=10)
