@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import inner_products, mixing, packing, simhash, storage, token_counts, token_files, vector_copies
+from marketlake.llm import inner_products, languages, mixing, packing, simhash, storage, token_counts, token_files, toxicity, vector_copies
 from marketlake.llm.vectors import whole_vectors
 
 END_ID = 1
@@ -60,3 +60,22 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     vectors = whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
     vectors = storage.stored(vectors.select("id", F.transform("v", lambda x: F.floor(1024 * x).cast("double")).alias("v")))
     return inner_products.top_products(vectors.where(F.col("id") % 100 == 0), vectors, k=10)
+
+
+def _share(parts: int) -> Column:
+    """A fixed part of the documents, for training without the others."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores all documents with a machine that was trained without a third of the labels."""
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    scorer = toxicity.train(docs, labels.where(_share(3) != 1))
+    return toxicity.score_texts(docs, scorer).select("doc_id", (_share(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of all documents, learned without a quarter of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = languages.train(docs.where(_share(4) != 2))
+    return languages.main_languages(docs, model).select("doc_id", (_share(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "languages")

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task.
 SLICE_BYTES = 8 << 20
+#: Number of character codes: 0 for a gap, a to z, and 37 classes for all other characters.
+CODES = 64
 
 
 @dataclass
@@ -77,3 +79,11 @@ def gather(codes: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> tuple[
     where = np.repeat((np.cumsum(lengths, dtype=kind) - lengths)[codes] - starts[:-1], taken)
     where += np.arange(len(where), dtype=kind)
     return values[where], starts
+
+
+def character_codes(words: list[str], gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the characters of all words, `gap` zeros after each word, and where each word starts. Expects lower case."""
+    chars = np.frombuffer(("\0" * gap).join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+    codes = np.where((chars >= 97) & (chars <= 122), chars - 96, 27 + chars % (CODES - 27))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    return np.where(chars == 0, 0, codes), np.cumsum(lengths + gap) - lengths - gap
