@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import inner_products, languages, mixing, packing, simhash, storage, token_counts, token_files, toxicity, vector_copies
+from marketlake.llm import inner_products, languages, mixing, packing, passages, simhash, storage, token_counts, token_files, toxicity, vector_copies
 from marketlake.llm.vectors import whole_vectors
 
 END_ID = 1
@@ -79,3 +79,9 @@ def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = languages.train(docs.where(_share(4) != 2))
     return languages.main_languages(docs, model).select("doc_id", (_share(4) == 2).alias("held_out"), F.col("language").alias("lang_pred"), "score", "languages")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 35 or more words that occur elsewhere too, with a checksum of what is kept."""
+    kept = passages.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"), 35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
