@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from marketlake.llm.token_files import pack_ranks, unpack_ranks
@@ -187,29 +188,25 @@ def _packed(share: np.ndarray, position: np.ndarray, prints: np.ndarray | None,
         yield pa.record_batch([pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows))], names=names)
 
 
-def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
-    """One row per document: doc_id, n_words, n_removed and kept (the words that stay, joined by single spaces).
+def _judged(docs: DataFrame, length: int, join_all: bool) -> DataFrame:
+    """docs with its text cleaned, and n_words and n_removed of each row; all in a struct `doc` beside these two.
 
-    A word goes if any `length` consecutive words around it occur, as a sequence, at another place too: in another
-    document or in the same one. All copies go. Windows are judged on the texts as given. Null texts have no words.
-    Expects distinct doc_ids; of rows that share one, each is judged by the places of all. Other columns are ignored.
+    A cleaned text is its remaining words joined by single spaces; join_all does the same to texts that lose none.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    places = _repeats(docs, length).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    places = _repeats(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), length)
+    places = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("starts").alias("starts"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), F.col("text").cast("string"))
 
     def cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, limit=SHARD_BYTES):
             words = split_words(part["text"])
-            begins = [np.frombuffer(b"".join(x or []), "<u4").astype(np.int64) for x in part["starts"].to_pylist()]
+            begins = [np.sort(np.frombuffer(b"".join(x or []), "<u4").astype(np.int64)) for x in part["starts"].to_pylist()]
             own = [words.of(i) for i in range(part.num_rows)]
             references = {}
             for text, starts in zip(own, begins):
-                if len(starts):
-                    # neighbouring windows make one reference; where only their edges touch, they are two
-                    runs = np.sort(starts)
-                    for run in np.split(runs, np.flatnonzero(np.diff(runs) > 1) + 1):
-                        reference = text[run[0]:run[-1] + length]
-                        references[reference.tobytes()] = reference
+                for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
+                    reference = text[run[0]:run[-1] + length]
+                    references[reference.tobytes()] = reference
             automaton = Automaton(r.tolist() for r in references.values())
             keep = np.ones(len(words.codes), bool)
             for i, starts in enumerate(begins):
@@ -221,6 +218,25 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
             kept = words.vocabulary.take(pa.array(words.codes[keep]))
             kept = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(offsets), kept), pa.scalar(" ", pa.large_string())).cast(pa.string())
             n = np.diff(words.starts)
-            yield pa.record_batch([part["doc_id"], pa.array(n), pa.array(n - np.diff(offsets)), kept], names=["doc_id", "n_words", "n_removed", "kept"])
+            removed = n - np.diff(offsets)
+            text = kept if join_all else pc.if_else(pa.array(removed > 0), kept, part["text"])
+            yield pa.record_batch([part["doc"], text, pa.array(n), pa.array(removed)], names=["doc", "text", "n_words", "n_removed"])
+
+    return rows.join(places, F.col("doc.doc_id") == F.col("id"), "left").select("doc", "text", "starts").mapInArrow(
+        cleaned, StructType([rows.schema["doc"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]))
+
+
+def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
+    """One row per document: doc_id, n_words, n_removed and kept (the words that stay, joined by single spaces).
+
+    A word goes if any `length` consecutive words around it occur, as a sequence, at another place too: in another
+    document or in the same one. All copies go. Windows are judged on the texts as given. Null texts have no words.
+    Expects distinct doc_ids; of rows that share one, each is judged by the places of all. Other columns are ignored.
+    """
+    return _judged(docs.select("doc_id", "text"), length, True).select(F.col("doc.doc_id").cast("long").alias("doc_id"), "n_words", "n_removed", F.col("text").alias("kept"))
+
 
-    return docs.join(places, "doc_id", "left").mapInArrow(cleaned, "doc_id long, n_words long, n_removed long, kept string")
+def cleaned(docs: DataFrame, length: int = 35) -> DataFrame:
+    """The documents, with their columns, without the words that without_repeats removes; texts that lose none stay as they are."""
+    judged = _judged(docs, length, False)
+    return judged.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

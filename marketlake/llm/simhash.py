@@ -74,4 +74,4 @@ def near_copies(docs: DataFrame, length: int = 3, bits: int = 3) -> DataFrame:
 def first_of_each(docs: DataFrame, length: int = 3, bits: int = 3) -> DataFrame:
     """The documents without those that have a near copy with a smaller doc_id in their group. Texts without words all stay."""
     dropped = near_copies(docs.where(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))), length, bits).where("component_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
+    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
