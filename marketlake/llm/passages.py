@@ -18,12 +18,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from marketlake.llm.token_files import pack_ranks, unpack_ranks
+from marketlake.llm.token_files import NO_ID, pack_ranks, unpack_ranks
 from marketlake.llm.words import split_words, text_slices
 
 #: Text bytes per share of fingerprints, and per automaton.
@@ -105,10 +105,17 @@ def window_prints(prints: np.ndarray, length: int) -> np.ndarray:
     return found * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _repeats(docs: DataFrame, length: int) -> DataFrame:
-    """(doc_id, starts): where windows begin that occur more than once; starts is packed unsigned 32-bit."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shares = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARE_BYTES))
+def _home(doc_ids: np.ndarray, shares: int) -> np.ndarray:
+    """The share to which a document belongs; _home_column says the same to Spark."""
+    return (doc_ids ^ doc_ids >> 17) % shares
+
+
+def _home_column(doc_id: Column, shares: int) -> Column:
+    return F.pmod(doc_id.bitwiseXOR(F.shiftright(doc_id, 17)), F.lit(shares)).cast("int")
+
+
+def _repeats(docs: DataFrame, length: int, shares: int) -> DataFrame:
+    """Where windows begin that occur more than once: packed (document, start) pairs, by the share of the document."""
 
     def prints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -134,7 +141,7 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
             doc_ids = np.asarray(part["doc_id"])
             # prints go to the share they belong to, known places to that of their document
             share = (found % np.uint64(shares)).astype(np.int64)
-            home = owner[position] % shares
+            home = _home(doc_ids, shares)[owner[position]]
             yield from _packed(share[sent], position[sent], found[sent], several[sent], owner, words.starts, doc_ids)
             yield from _packed(home[known], position[known], None, None, owner, words.starts, doc_ids)
 
@@ -148,7 +155,7 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
         times = np.diff(np.append(first, len(order)))
         again = np.zeros(len(order), bool)
         again[order] = np.repeat(times > 1, times)
-        doc_ids, starts, low = [], [], 0
+        doc_ids, starts, low = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         for row, own in zip(rows, parts):
             docs_here, begins = np.frombuffer(row["docs"], "<i8"), np.frombuffer(row["begins"], "<u4").astype(np.int64)
             count = len(own) or int(begins[-1])
@@ -159,13 +166,16 @@ def _repeats(docs: DataFrame, length: int) -> DataFrame:
                 position = position[again[low:low + len(own)] & (np.frombuffer(row["several"], np.uint8) == 0)]
                 low += len(own)
             owner = np.searchsorted(begins, position, side="right") - 1
-            cuts = np.flatnonzero(np.diff(owner)) + 1
-            for piece, doc in zip(np.split(position, cuts), owner[np.concatenate([[0], cuts])] if len(owner) else []):
-                doc_ids.append(int(docs_here[doc]))
-                starts.append((piece - begins[doc]).astype("<u4").tobytes())
-        return pa.table([pa.array(doc_ids, pa.int64()), pa.array(starts, pa.binary())], names=["doc_id", "starts"])
+            doc_ids.append(docs_here[owner])
+            starts.append(position - begins[owner])
+        doc_ids, starts = np.concatenate(doc_ids), np.concatenate(starts)
+        home = _home(doc_ids, shares)
+        order = np.lexsort((starts, doc_ids, home))
+        groups = [g for g in np.split(order, np.flatnonzero(np.diff(home[order])) + 1) if len(g)]
+        return pa.table([pa.array([int(home[g[0]]) for g in groups], pa.int32()), pa.array([doc_ids[g].astype("<i8").tobytes() for g in groups], pa.binary()),
+                         pa.array([starts[g].astype("<u4").tobytes() for g in groups], pa.binary())], names=["home", "docs", "starts"])
 
-    return docs.mapInArrow(prints, PACKED).groupBy("share").applyInArrow(repeated, "doc_id long, starts binary")
+    return docs.mapInArrow(prints, PACKED).groupBy("share").applyInArrow(repeated, "home int, docs binary, starts binary")
 
 
 def _packed(share: np.ndarray, position: np.ndarray, prints: np.ndarray | None, several: np.ndarray | None,
@@ -193,14 +203,24 @@ def _judged(docs: DataFrame, length: int, join_all: bool) -> DataFrame:
 
     A cleaned text is its remaining words joined by single spaces; join_all does the same to texts that lose none.
     """
-    places = _repeats(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), length)
-    places = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("starts").alias("starts"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), F.col("text").cast("string"))
-
-    def cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, limit=SHARD_BYTES):
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shares = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARE_BYTES))
+    places = _repeats(texts, length, shares)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), F.col("text").cast("string"),
+                       _home_column(doc_id, shares).alias("home"))
+
+    def cleaned(table: pa.Table, places: pa.Table) -> pa.Table:
+        doc_ids = np.frombuffer(b"".join(places["docs"].to_pylist()), "<i8")
+        starts = np.frombuffer(b"".join(places["starts"].to_pylist()), "<u4").astype(np.int64)
+        order = np.lexsort((starts, doc_ids))
+        doc_ids, starts = doc_ids[order], starts[order]
+        parts = []
+        for part in text_slices(table.combine_chunks().to_batches(), limit=SHARD_BYTES):
             words = split_words(part["text"])
-            begins = [np.sort(np.frombuffer(b"".join(x or []), "<u4").astype(np.int64)) for x in part["starts"].to_pylist()]
+            own_ids = np.asarray(pc.fill_null(pc.cast(part["doc"].field("doc_id"), pa.int64()), NO_ID))
+            begins = [starts[a:b] for a, b in zip(np.searchsorted(doc_ids, own_ids), np.searchsorted(doc_ids, own_ids, side="right"))]
             own = [words.of(i) for i in range(part.num_rows)]
             references = {}
             for text, starts in zip(own, begins):
@@ -220,9 +240,10 @@ def _judged(docs: DataFrame, length: int, join_all: bool) -> DataFrame:
             n = np.diff(words.starts)
             removed = n - np.diff(offsets)
             text = kept if join_all else pc.if_else(pa.array(removed > 0), kept, part["text"])
-            yield pa.record_batch([part["doc"], text, pa.array(n), pa.array(removed)], names=["doc", "text", "n_words", "n_removed"])
+            parts.append(pa.record_batch([part["doc"], text, pa.array(n), pa.array(removed)], names=["doc", "text", "n_words", "n_removed"]))
+        return pa.Table.from_batches(parts, schema=None if parts else pa.schema([table.schema.field("doc"), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())]))
 
-    return rows.join(places, F.col("doc.doc_id") == F.col("id"), "left").select("doc", "text", "starts").mapInArrow(
+    return rows.groupBy("home").cogroup(places.groupBy("home")).applyInArrow(
         cleaned, StructType([rows.schema["doc"], StructField("text", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())]))
 
 

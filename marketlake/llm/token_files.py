@@ -29,6 +29,8 @@ from marketlake.llm.words import text_slices
 #: Sizes of the four ranks that one control byte describes.
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
+#: Stands for a null doc_id in the files.
+NO_ID = -2**63
 ENCODED = "part int, block int, doc_ids binary, n_tokens binary, ids binary"
 BLOCKS = "part int, block int, doc_ids binary, n_tokens binary, control binary, data binary"
 
@@ -59,7 +61,7 @@ def encoded_blocks(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for block, rows in enumerate(text_slices(batches)):
             ids, starts = encoder.ids(rows["text"])
             ids = np.insert(ids, starts[1:], end_id).astype("<u2" if encoder.type.itemsize == 2 else "<u4")
-            doc_ids = np.asarray(rows["doc_id"]).astype("<i8")
+            doc_ids = np.asarray(pc.fill_null(rows["doc_id"], NO_ID)).astype("<i8")
             yield pa.record_batch([pa.array([x]) for x in (part, block)] + [pa.array([x.tobytes()]) for x in (doc_ids, np.diff(starts).astype("<u4") + np.uint32(1), ids)],
                                   schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.binary()), ("n_tokens", pa.binary()), ("ids", pa.binary())]))
 
@@ -133,7 +135,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(n)
                 found = shared.value[unpack_ranks(row["control"], row["data"], int(n.sum()))]
                 data = pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(np.concatenate([[0], ends * 4])), pa.py_buffer(found)])
-                yield pa.record_batch([pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(row["start"] + ends - n), pa.array(n), pc.cast(data, pa.binary())],
+                doc_ids = np.frombuffer(row["doc_ids"], "<i8")
+                yield pa.record_batch([pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(row["start"] + ends - n), pa.array(n), pc.cast(data, pa.binary())],
                                       names=["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.join(starts, ["part", "block"]).select("start", "n_tokens", "doc_ids", "control", "data").mapInArrow(
