@@ -7,14 +7,14 @@ on Nystroem features, the kernel against a few hundred landmark words. Because t
 kernel is a sum over triples, the trained machine folds into one table of weights
 per triple, and scoring a word is a sum of table entries.
 
-A sentence is as toxic as its worst word, a text as its worst sentence. Labels mark
-whole texts, so training alternates between choosing the worst sentence of every
-labelled text and fitting the machine on what was chosen.
+A sentence is as toxic as its worst word, and a text as its worst sentence, so a
+text is judged by its worst word. Labels mark whole texts: training alternates
+between choosing that word in every labelled text and fitting the machine on what
+was chosen.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from marketlake.llm.tokens import REMEMBERED
 from marketlake.llm.words import CODES, character_codes, split_words, text_slices
 
-SENTENCE = re.compile(r"[.!?\n]+\s")
 SIGNS = r"[^\p{L}\p{N}]+"
 #: The widest span of a triple, and the factor for each character in between.
 SPAN, FADE = 8, 0.7
@@ -132,10 +131,11 @@ class Toxicity:
     """The trained scorer."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
-        texts = [[set(_words(s)) for s in SENTENCE.split(t)] for t in texts]
+        shared: dict[str, str] = {}  # one string object per distinct word
+        texts = [{shared.setdefault(w, w) for w in _words(t)} for t in texts]
         bad, good = Counter(), Counter()
-        for sentences, label in zip(texts, toxic):
-            (bad if label else good).update(set().union(*sentences))
+        for words, label in zip(texts, toxic):
+            (bad if label else good).update(words)
         share = lambda w: np.log((bad[w] + 0.3) / (toxic.sum() + 0.6)) - np.log((good[w] + 0.3) / ((~toxic).sum() + 0.6))
         suspects = sorted((w for w in bad if len(w) > 3), key=lambda w: (-bad[w] * max(0.0, share(w)), w))[:LANDMARKS]
         common = [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0]))]
@@ -147,8 +147,7 @@ class Toxicity:
         clean = dict.fromkeys(common[:3000] + rare[:6000])
         score = {w: share(w) for w in bad}
         for _ in range(ROUNDS):
-            # the word by which each toxic text's worst sentence is judged
-            chosen = Counter(max(set().union(*sentences), key=lambda w: (score[w], bad[w], w)) for sentences, label in zip(texts, toxic) if label and any(sentences))
+            chosen = Counter(max(own, key=lambda w: (score[w], bad[w], w)) for own, label in zip(texts, toxic) if label and own)
             worst = [w for w in chosen if good[w] <= bad[w]]
             words = worst + list(clean)
             importance = np.ones(len(words))
@@ -158,9 +157,9 @@ class Toxicity:
             self.table = landmarks.table(weights)
             every = list(set(bad) | set(good))
             score = dict(zip(every, np.concatenate([word_scores(every[i:i + 50000], self.table, self.bias) for i in range(0, len(every), 50000)]).tolist()))
-            clean |= dict.fromkeys(max(set().union(*s), key=lambda w: (score[w], w)) for s, label in zip(texts, toxic) if not label and any(s))
+            clean |= dict.fromkeys(max(own, key=lambda w: (score[w], w)) for own, label in zip(texts, toxic) if not label and own)
             clean = {w: None for w in clean if good[w] >= bad[w]}
-        margins = np.array([max((score[w] for s in sentences for w in s), default=self.bias) for sentences in texts])
+        margins = np.array([max((score[w] for w in own), default=self.bias) for own in texts])
         self.slope, self.shift = fit_probability(margins, toxic)
         self.table = self.table.astype(np.float32)
 
