@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import cleaning, metrics, model
-from marketlake.sources.raw import read_raw_catalog
+from marketlake.plans import approx, cleaning, insights, integrity, metrics, model, profiling, warehouse
+from marketlake.session import run_dir, stable_dir
+from marketlake.sources.raw import raw_path, read_raw_catalog
+from marketlake.streaming import orders as order_stream
+from marketlake.streaming import revenue as revenue_stream
 
 
 class LazyTables(dict):
@@ -269,13 +272,11 @@ def state_summary(spark, base, start=None, end=None):
 # ---- approximate metrics -----------------------------------------------------
 
 def approx_customers_by_state(spark, base):
-    from marketlake.plans import approx
     s = star(spark, base)
     return approx.approx_customers_by_state(s["fact_order_items"], s["dim_customer"])
 
 
 def approx_price_quartiles(spark, base):
-    from marketlake.plans import approx
     s = star(spark, base)
     return approx.approx_price_quartiles(s["fact_order_items"], s["dim_product"])
 
@@ -283,22 +284,18 @@ def approx_price_quartiles(spark, base):
 # ---- integrity -----------------------------------------------------------------
 
 def check_not_null(spark, base):
-    from marketlake.plans import integrity
     return integrity.check_not_null(stored_clean(spark, base))
 
 
 def check_primary_keys(spark, base):
-    from marketlake.plans import integrity
-    return integrity.check_primary_keys(stored_clean(spark, base))
+    return integrity.check_primary_keys(stored_clean(spark, base, tuple(schemas.PRIMARY_KEYS)))
 
 
 def check_foreign_keys(spark, base):
-    from marketlake.plans import integrity
-    return integrity.check_foreign_keys(stored_clean(spark, base))
+    return integrity.check_foreign_keys(stored_clean(spark, base, tuple(schemas.PRIMARY_KEYS)))
 
 
 def integrity_report(spark, base):
-    from marketlake.plans import integrity
     return integrity.integrity_report(stored_clean(spark, base))
 
 
@@ -310,7 +307,6 @@ def ingest_raw_catalog(spark, base):
 
 
 def _profile(name, spark, base, *tables):
-    from marketlake.plans import profiling
     raw = raw_tables(spark, base)
     args = [raw[t] for t in tables] if tables else [raw]
     return getattr(profiling, name)(*args)
@@ -386,7 +382,6 @@ def profile_raw_catalog(spark, base):
     Every report's numbers are turned into text measures so that they fit one
     table; the individual reports keep their own typed columns.
     """
-    from marketlake.plans import profiling
     raw = raw_tables(spark, base)
     reports = {
         "schema": (profiling.profile_schema(raw), "table_name", "column_name"),
@@ -431,54 +426,104 @@ def profile_raw_catalog(spark, base):
 
 # ---- warehouse jobs --------------------------------------------------------------
 
-def _work_dir(spark, name, base):
-    from marketlake.session import stable_dir
-    return stable_dir(spark, name, base)
+def stored_clean(spark, base, tables=schemas.TABLE_ORDER) -> dict:
+    """Clean tables, written once under the shared folder and read back.
 
-
-def stored_clean(spark, base) -> dict:
-    """The nine clean tables, written once under the shared folder and read back.
-
-    Jobs that read many clean tables (checks, audit, export, star schema) use
-    this instead of the lazy plans, so every cleaner runs exactly once and the
-    lineage is cut at the written tables. Each call writes a new folder, so
-    concurrent jobs never read tables that another job is replacing.
+    Jobs that read many clean tables use this instead of the lazy plans, so
+    every cleaner runs exactly once and the lineage is cut at the written
+    tables. Only the given tables and the parents of their cleaners are written.
+    Each call writes a new folder, so concurrent jobs never read tables that
+    another job is replacing.
     """
-    from marketlake.plans import warehouse
-    from marketlake.session import run_dir
     folder = run_dir(spark, "clean-run")
-    warehouse.clean_all(spark, base, folder)
-    return warehouse.read_clean_tables(spark, folder)
+    warehouse.clean_all(spark, base, folder, tables=tables)
+    return warehouse.read_clean_tables(spark, folder, tables)
 
 
 def clean_all(spark, base):
     """Write the nine clean tables under the shared folder; (table_name, rows)."""
-    from marketlake.plans import warehouse
-    return warehouse.clean_all(spark, base, _work_dir(spark, "clean", base))
+    return warehouse.clean_all(spark, base, stable_dir(spark, "clean", base))
 
 
 def cleaning_audit(spark, base):
-    from marketlake.plans import warehouse
     return warehouse.cleaning_audit(raw_tables(spark, base), stored_clean(spark, base))
 
 
 def export_clean_csv(spark, base):
-    from marketlake.plans import warehouse
-    return warehouse.export_clean_csv(spark, stored_clean(spark, base), _work_dir(spark, "export", base))
+    return warehouse.export_clean_csv(spark, stored_clean(spark, base), stable_dir(spark, "export", base))
 
 
 def refresh_clean_tables(spark, base):
-    from marketlake.plans import warehouse
-    export = _work_dir(spark, "export", base)
+    export = stable_dir(spark, "export", base)
     warehouse.export_clean_csv(spark, stored_clean(spark, base), export)
-    return warehouse.refresh_clean_tables(spark, export, _work_dir(spark, "published", base))
+    return warehouse.refresh_clean_tables(spark, export, stable_dir(spark, "published", base))
+
+
+def publish_warehouse(spark, base):
+    """Publish all rows that keep the rules, set the others aside and store the star schema."""
+    return warehouse.publish_warehouse(spark, stored_clean(spark, base), stable_dir(spark, "warehouse", base))
 
 
 def build_star_schema(spark, base):
-    from marketlake.plans import warehouse
-    return warehouse.build_star_schema(spark, stored_clean(spark, base))
+    return warehouse.build_star_schema(spark, stored_clean(spark, base, tuple(t for t in schemas.TABLE_ORDER if t != "reviews")))
 
 
 def nightly_refresh(spark, base):
-    from marketlake.plans import warehouse
-    return warehouse.nightly_refresh(spark, base, _work_dir(spark, "nightly", base))
+    return warehouse.nightly_refresh(spark, base, stable_dir(spark, "nightly", base))
+
+
+# ---- streams -----------------------------------------------------------------------
+
+def stream_clean_orders(spark, base):
+    """Clean the raw orders as a file stream over the extract itself, then read the clean table."""
+    work = run_dir(spark, "stream-orders")
+    customers = stored_clean(spark, base, ("customers",))["customers"]
+    order_stream.stream_clean_orders(spark, f"{raw_path(base, 'orders')}*", customers, f"{work}/orders", f"{work}/checkpoint").awaitTermination()
+    return order_stream.read_clean_orders(spark, f"{work}/orders")
+
+
+def stream_monthly_revenue(spark, base):
+    """Monthly revenue from the raw items as a file stream over the extract itself."""
+    work = run_dir(spark, "stream-revenue")
+    parents = stored_clean(spark, base, ("orders", "products", "sellers"))
+    revenue_stream.stream_monthly_revenue(spark, f"{raw_path(base, 'order_items')}*", parents["orders"], parents["products"], parents["sellers"],
+                                   f"{work}/revenue", f"{work}/checkpoint").awaitTermination()
+    return revenue_stream.current_monthly_revenue(spark, f"{work}/revenue")
+
+
+# ---- further analyses ----------------------------------------------------------------
+
+def seller_performance(spark, base, start=None, end=None):
+    s = star(spark, base)
+    return insights.seller_performance(s["fact_order_items"], s["dim_seller"], s["dim_order"], start, end)
+
+
+def delivery_times(spark, base):
+    c = clean(spark, base)
+    return insights.delivery_times(c["orders"], c["customers"])
+
+
+def review_scores(spark, base):
+    s = star(spark, base)
+    return insights.review_scores(clean(spark, base)["reviews"], s["fact_order_items"], s["dim_product"])
+
+
+def repeat_customers(spark, base):
+    return insights.repeat_customers(clean(spark, base)["customers"], star(spark, base)["fact_order_items"])
+
+
+def payment_reconciliation(spark, base):
+    return insights.payment_reconciliation(star(spark, base)["fact_order_items"], clean(spark, base)["payments"])
+
+
+def cohort_retention(spark, base):
+    return insights.cohort_retention(star(spark, base)["fact_order_items"], clean(spark, base)["customers"])
+
+
+def shipping_lanes(spark, base):
+    s = star(spark, base)
+    return insights.shipping_lanes(s["fact_order_items"], s["dim_seller"], s["dim_customer"], s["dim_zip_codes"])
+
+
+def offending_rows(spark, base):
+    return profiling.offending_rows(raw_tables(spark, base))

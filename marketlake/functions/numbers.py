@@ -17,34 +17,35 @@ from marketlake.functions.text import strip_whitespace_sql
 # NaN and infinity do not match.
 DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Largest magnitude that is safely converted to a 64-bit integer.
-_LONG_LIMIT = "9.0E18"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decimal_text_sql(c) -> Sql:
+    """The trimmed text when it is a plain decimal number, else the empty string."""
+    return Sql(f"regexp_extract({strip_whitespace_sql(c)}, '{DECIMAL_PATTERN}', 0)")
+
+
 def parse_number_sql(c) -> Sql:
-    """Text to double; null unless the trimmed text is a plain decimal number."""
-    s = strip_whitespace_sql(c)
-    return Sql(f"CASE WHEN {s} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({s} AS DOUBLE) END")
+    """Text to double; null unless the trimmed text is a plain decimal number that a double can hold."""
+    d = f"try_cast({_decimal_text_sql(c)} AS DOUBLE)"
+    return Sql(f"CASE WHEN abs({d}) < double('Infinity') THEN {d} END")
 
 
-def parse_decimal_sql(c, precision: int = 38, scale: int = 10) -> Sql:
+def parse_decimal_sql(c, precision: int = 38, scale: int = 18) -> Sql:
     """Text to an exact decimal; null unless it is a plain decimal number.
 
-    Parsing the text directly as a decimal keeps money exact (no binary
-    floating point in between).
+    Parsing the text directly as a decimal keeps money and long whole numbers
+    exact (no binary floating point in between).
     """
-    s = strip_whitespace_sql(c)
-    return Sql(f"CASE WHEN {s} RLIKE '{DECIMAL_PATTERN}' THEN try_cast({s} AS DECIMAL({precision},{scale})) END")
+    return Sql(f"try_cast({_decimal_text_sql(c)} AS DECIMAL({precision},{scale}))")
 
 
 def parse_whole_sql(c) -> Sql:
     """Text to a long when it denotes a whole number ('1', '1.0', '1e3'); else null."""
-    d = parse_number_sql(c)
-    return Sql(f"CASE WHEN {d} = floor({d}) AND abs({d}) < {_LONG_LIMIT} THEN CAST({d} AS BIGINT) END")
+    d = parse_decimal_sql(c)
+    return Sql(f"CASE WHEN {d} = floor({d}) THEN try_cast({d} AS BIGINT) END")
 
 
 def within_sql(c, bounds) -> Sql:
@@ -63,20 +64,18 @@ def keep_within_sql(c, bounds) -> Sql:
 def to_money_sql(c, bounds=None) -> Sql:
     """Raw money text to decimal(18,2); null for junk or out of bounds.
 
-    The bound is checked on the exact value, which is then rounded half away
-    from zero to cents.
+    The bound is checked on the value as written, which is then rounded half
+    away from zero to cents.
     """
-    d = parse_decimal_sql(c)
-    if bounds is not None:
-        d = keep_within_sql(Sql(d), bounds)
-    return Sql(f"CAST(round({d}, 2) AS DECIMAL(18,2))")
+    money = f"try_cast(round({parse_decimal_sql(c)}, 2) AS DECIMAL(18,2))"
+    return Sql(money if bounds is None else f"CASE WHEN {within_sql(parse_number_sql(c), bounds)} THEN {money} END")
 
 
 def parse_number(c) -> Column:
     return column(parse_number_sql(c))
 
 
-def parse_decimal(c, precision: int = 38, scale: int = 10) -> Column:
+def parse_decimal(c, precision: int = 38, scale: int = 18) -> Column:
     return column(parse_decimal_sql(c, precision, scale))
 
 

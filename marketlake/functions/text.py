@@ -16,13 +16,10 @@ from pyspark.sql import Column
 from marketlake import rules
 from marketlake.functions.sqltext import Sql, arg, column, in_list, literal
 
-# Characters Python's str.strip() and str.split() treat as white space, as a
-# Java regex character class (written for a SQL string literal).
-WHITESPACE_CLASS = (
-    "[\\\\x{9}-\\\\x{d}\\\\x{1c}-\\\\x{20}\\\\x{85}\\\\x{a0}\\\\x{1680}\\\\x{2000}-\\\\x{200a}"
-    "\\\\x{2028}\\\\x{2029}\\\\x{202f}\\\\x{205f}\\\\x{3000}]"
-)
-# The ASCII subset of that class.
+# Characters Python's str.strip() and str.split() treat as white space.
+WHITESPACE = "".join(map(chr, [*range(0x9, 0xE), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                               0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+# Its ASCII part, as a Java regex character class (written for a SQL string literal).
 ASCII_WHITESPACE_CLASS = "[\\\\x{9}-\\\\x{d}\\\\x{1c}-\\\\x{20}]"
 # Separator of the packed lookup arrays: a private-use character, which is
 # neither a lookup key nor part of any (ASCII) residue.
@@ -31,7 +28,7 @@ _PACK = "\ue000"
 
 def strip_whitespace_sql(c) -> Sql:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return Sql(f"regexp_replace({arg(c)}, '^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$', '')")
+    return Sql(f"btrim({arg(c)}, {literal(WHITESPACE)})")
 
 
 def collapse_ascii_whitespace_sql(c) -> Sql:
@@ -108,7 +105,7 @@ def normalize_text_sql(c, null_tokens=rules.NORMALIZED_NULL_TOKENS) -> Sql:
     # Most values are already clean: printable ASCII words separated by
     # single spaces. The rule leaves them unchanged unless they spell a null
     # token, so one anchored match settles them.
-    return Sql(f"CASE WHEN {raw} RLIKE '^[!-~]+( [!-~]+)*$' THEN "
+    return Sql(f"CASE WHEN {raw} RLIKE '^[!-~]+( [!-~]+)*\\\\z' THEN "
                f"(CASE WHEN upper({raw}) IN {in_list(null_tokens)} THEN NULL ELSE {raw} END) ELSE {full} END")
 
 
@@ -131,8 +128,8 @@ def recode_sql(c, mapping: dict) -> Sql:
     c = arg(c)
     if not mapping:
         return c
-    arms = " ".join(f"WHEN {c} = {literal(k)} THEN CAST({literal(v)} AS STRING)" for k, v in mapping.items())
-    return Sql(f"CASE {arms} ELSE {c} END")
+    listed = ", ".join(f"{literal(k)}, {literal(_PACK if v is None else v)}" for k, v in mapping.items())
+    return Sql(f"nullif(coalesce(element_at(map({listed}), {c}), {c}), '{_PACK}')")
 
 
 def in_domain_sql(c, allowed) -> Sql:

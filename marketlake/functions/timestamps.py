@@ -6,10 +6,9 @@ Accepted forms, tried in this order on the trimmed text:
     dd/MM/yyyy HH:mm:ss, dd/MM/yyyy HH:mm, dd/MM/yyyy
 
 Dates are always read day first. The whole text must match; missing time
-parts are zero; impossible dates give null. Each form is rewritten with one
-rewrite per form into 'yyyy-MM-dd HH:mm:ss' text, which is cast to
-timestamp_ntz: the cast returns null for impossible calendar dates and never
-consults a time zone.
+parts are zero; impossible dates give null. The text is rewritten step by step
+into 'yyyy-MM-dd HH:mm:ss', which is cast to timestamp_ntz: the cast returns null
+for impossible calendar dates and never consults a time zone.
 """
 
 from __future__ import annotations
@@ -19,36 +18,27 @@ from pyspark.sql import Column
 from marketlake.functions.sqltext import Sql, arg, column
 from marketlake.functions.text import strip_whitespace_sql
 
-# The accepted forms, each with the rewrite that turns it into the canonical
-# 'yyyy-MM-dd HH:mm:ss' text. Day-first dates are reordered.
-_FORMS = (
-    ("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$", None),
-    ("^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2})$", "$1:00"),
+# Rewrites towards the canonical 'yyyy-MM-dd HH:mm:ss'; a text of another form passes unchanged.
+_REWRITES = (
+    ("^([0-9]{2})/([0-9]{2})/([0-9]{4})( [0-9:]+)?$", "$3-$2-$1$4"),
     ("^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})$", "$1 $2"),
     ("^([0-9]{4}-[0-9]{2}-[0-9]{2})$", "$1 00:00:00"),
-    ("^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4"),
-    ("^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$", "$3-$2-$1 $4:00"),
-    ("^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$2-$1 00:00:00"),
+    ("^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2})$", "$1:00"),
 )
-
-
-def canonical_timestamp_text_sql(c) -> Sql:
-    """The trimmed text rewritten as 'yyyy-MM-dd HH:mm:ss', or null if no form matches."""
-    s = strip_whitespace_sql(c)
-    arms = " ".join(
-        f"WHEN {s} RLIKE '{pattern}' THEN " + (s if rewrite is None else f"regexp_replace({s}, '{pattern}', '{rewrite}')")
-        for pattern, rewrite in _FORMS)
-    return Sql(f"CASE {arms} END")
+# Year 0 is not a calendar year here.
+_CANONICAL = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def parse_timestamp_sql(c) -> Sql:
     """Raw text to timestamp_ntz under the accepted forms; otherwise null.
 
     The canonical text is cast without any time zone; the cast rejects
-    impossible dates and clock values. Year 0 is not a calendar year here.
+    impossible dates and clock values.
     """
-    t = canonical_timestamp_text_sql(c)
-    return Sql(f"try_cast(CASE WHEN NOT startswith({t}, '0000') THEN {t} END AS TIMESTAMP_NTZ)")
+    text = strip_whitespace_sql(c)
+    for pattern, rewrite in _REWRITES:
+        text = f"regexp_replace({text}, '{pattern}', '{rewrite}')"
+    return Sql(f"try_cast(regexp_extract({text}, '{_CANONICAL}', 0) AS TIMESTAMP_NTZ)")
 
 
 def ntz_literal_sql(value) -> Sql:

@@ -1,4 +1,4 @@
-"""Joins to small lookup tables, broadcast only behind a checked size."""
+"""Lookups in the fixed tables of states and order statuses."""
 
 from __future__ import annotations
 
@@ -8,25 +8,6 @@ from pyspark.sql import functions as F
 from marketlake import rules
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large
-    table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting ``small`` only when it fits.
-
-    Above ``max_rows`` a regular shuffle join is used, which Spark's adaptive
-    execution may still turn into a broadcast from measured sizes.
-    """
-    side = F.broadcast(small) if fits(small, max_rows) else small
-    return big.join(side, on=on, how=how)
-
-
 def state_lookup(spark) -> DataFrame:
     """The fixed 27-row state table: code, display name, latitude, longitude."""
     rows = [(code, name, lat, lng) for code, (name, lat, lng) in rules.STATE_INFO.items()]

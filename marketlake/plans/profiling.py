@@ -168,29 +168,54 @@ def sequence_violations(orders: DataFrame) -> DataFrame:
                       F.count_if(d < c).alias("delivery_before_carrier"))
 
 
-def rule_violations(raw: dict) -> DataFrame:
-    """Raw rows breaking each named value rule (unparsed values break none)."""
-    def count(df, rule_columns):
-        agg = df.agg(*[F.count_if(cond).alias(name) for name, cond in rule_columns])
-        names = [name for name, _ in rule_columns]
-        return _stack(agg, names, "1 AS _k", "violations", "rule").select("rule", F.col("violations").cast("long"))
-
-    items, payments, products = raw["order_items"], raw["payments"], raw["products"]
-    reviews, categories = raw["reviews"], raw["categories"]
+def value_rules() -> dict:
+    """The named value rules per raw table, as conditions that mark offenders. Unparsed values break none."""
     score = parse_number("review_score")
-    parts = [
-        count(items, [("price_not_positive", parse_number("price") <= 0),
-                      ("freight_negative", parse_number("freight_value") < 0),
-                      ("freight_zero", parse_number("freight_value") == 0)]),
-        count(payments, [("payment_not_positive", parse_number("payment_value") <= 0),
-                         ("installments_not_positive", parse_number("payment_installments") <= 0)]),
-        count(products, [("weight_not_positive", parse_number("product_weight_g") <= 0),
-                         ("length_not_positive", parse_number("product_length_cm") <= 0),
-                         ("height_not_positive", parse_number("product_height_cm") <= 0),
-                         ("width_not_positive", parse_number("product_width_cm") <= 0)]),
-        count(reviews, [("score_out_of_range", (score < 1) | (score > 5))]),
-        count(categories, [("english_name_null", F.col("product_category_name_english").isNull())]),
-    ]
+    return {
+        "order_items": {"price_not_positive": parse_number("price") <= 0,
+                        "freight_negative": parse_number("freight_value") < 0,
+                        "freight_zero": parse_number("freight_value") == 0},
+        "payments": {"payment_not_positive": parse_number("payment_value") <= 0,
+                     "installments_not_positive": parse_number("payment_installments") <= 0},
+        "products": {"weight_not_positive": parse_number("product_weight_g") <= 0,
+                     "length_not_positive": parse_number("product_length_cm") <= 0,
+                     "height_not_positive": parse_number("product_height_cm") <= 0,
+                     "width_not_positive": parse_number("product_width_cm") <= 0},
+        "reviews": {"score_out_of_range": (score < 1) | (score > 5)},
+        "categories": {"english_name_null": F.col("product_category_name_english").isNull()},
+    }
+
+
+def rule_violations(raw: dict) -> DataFrame:
+    """Raw rows breaking each named value rule."""
+    parts = []
+    for table, named in value_rules().items():
+        counts = raw[table].agg(*[F.count_if(broken).alias(rule) for rule, broken in named.items()])
+        parts.append(_stack(counts, list(named), "1 AS _k", "violations", "rule").select("rule", F.col("violations").cast("long")))
+    return _union(parts)
+
+
+def offending_rows(raw: dict) -> DataFrame:
+    """Every raw row behind the counts of repeated rows, repeated keys and broken value rules.
+
+    One row per (table_name, rule, record) with the number of raw rows that give the record. Equal rows are counted
+    first, so that later steps move one row for each group of copies.
+    """
+    parts = []
+    for table in _tables(raw):
+        columns, keys = _columns(table), list(schemas.RAW_KEYS[table])
+        record = F.concat_ws("|", *[F.coalesce(F.col(c), F.lit("")) for c in columns]).alias("record")
+        rows = raw[table].groupBy(*columns).agg(F.count("*").alias("n"))
+        found = [rows.where("n > 1").select(F.lit("repeated_row").alias("rule"), record, "n")]
+        repeated = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.sum("n").alias("_n")).where("_n > 1")
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        found.append(rows.join(repeated, same, "left_semi").select(F.lit("repeated_key").alias("rule"), record, "n"))
+        named = value_rules().get(table)
+        if named:
+            broken = F.array_compact(F.array(*[F.when(condition, F.lit(rule)) for rule, condition in named.items()]))
+            found.append(rows.select(F.explode(broken).alias("rule"), record, "n"))
+        listed = _union(found).groupBy("rule", "record").agg(F.sum("n").alias("copies"))
+        parts.append(listed.select(F.lit(schemas.raw_name(table)).alias("table_name"), "rule", "record", "copies"))
     return _union(parts)
 
 

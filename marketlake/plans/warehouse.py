@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.plans import cleaning, integrity, metrics, model
 from marketlake.operators.rows import drop_empty_rows, drop_exact_copies
-from marketlake.sources.raw import read_raw_catalog
+from marketlake.sources.raw import read_if_stored, read_raw_catalog
 
 def _write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
     """Write ``df`` (replacing ``path``) and return the number of rows written."""
@@ -44,15 +44,23 @@ CLEANING_GROUPS = (("customers", "products", "sellers", "categories", "geolocati
                    ("order_items", "payments", "reviews"))
 
 
-def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str = "parquet") -> DataFrame:
+# The clean tables that each table's cleaner reads.
+CLEANING_PARENTS = {"orders": ("customers",), "order_items": ("orders", "products", "sellers", "customers"),
+                    "payments": ("orders", "customers"), "reviews": ("orders", "customers")}
+
+
+def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str = "parquet", tables=schemas.TABLE_ORDER) -> DataFrame:
     """Clean the nine raw extracts, parents first, and write the clean tables.
 
+    With ``tables``, only these and the parents that their cleaners read are written.
+
     Each parent is written and read back before its children are cleaned, so
     children are filtered against the stored parent (the lineage is cut at
     each table and nothing is recomputed). Independent tables are submitted
     as concurrent Spark jobs. Returns (table_name, rows).
     """
-    raw = read_raw_catalog(spark, raw_base, fmt)
+    wanted = {t for table in tables for t in (table, *CLEANING_PARENTS.get(table, ()))}
+    raw = read_raw_catalog(spark, raw_base, fmt, tables=[t for t in schemas.TABLE_ORDER if t in wanted])
     stored, counts = {}, {}
     cleaners = {
         "customers": lambda: cleaning.clean_customers(raw["customers"]),
@@ -73,16 +81,15 @@ def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str = "par
 
     with ThreadPoolExecutor(max_workers=len(max(CLEANING_GROUPS, key=len))) as pool:
         for group in CLEANING_GROUPS:
-            for table, path, rows in pool.map(write, group):
+            for table, path, rows in pool.map(write, [t for t in group if t in wanted]):
                 counts[table] = rows
                 stored[table] = spark.read.schema(schemas.CLEAN_SCHEMAS[table]).parquet(path)
-    return _report(spark, [(t, counts[t]) for t in schemas.TABLE_ORDER], "table_name string, rows long")
+    return _report(spark, [(t, counts[t]) for t in schemas.TABLE_ORDER if t in counts], "table_name string, rows long")
 
 
-def read_clean_tables(spark: SparkSession, base: str) -> dict:
-    """The nine clean tables written by ``clean_all`` under ``base``."""
-    return {t: spark.read.schema(schemas.CLEAN_SCHEMAS[t]).parquet(f"{base.rstrip('/')}/{t}")
-            for t in schemas.TABLE_ORDER}
+def read_clean_tables(spark: SparkSession, base: str, tables=schemas.TABLE_ORDER) -> dict:
+    """The clean tables written by ``clean_all`` under ``base``."""
+    return {t: spark.read.schema(schemas.CLEAN_SCHEMAS[t]).parquet(f"{base.rstrip('/')}/{t}") for t in tables}
 
 
 def _with_parent_flag(df: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
@@ -139,7 +146,11 @@ def cleaning_audit(raw: dict, clean: dict) -> DataFrame:
 
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""',
-               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "multiLine": "true"}
+               "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Clean tables with a column that keeps its raw text, which may hold line breaks.
+# Their files cannot be split for reading; all other text has single spaces only.
+LINE_BREAK_TABLES = ("customers",)
 
 
 def export_clean_csv(spark: SparkSession, clean: dict, out_base: str) -> DataFrame:
@@ -165,7 +176,7 @@ def load_typed_csv(spark: SparkSession, base: str) -> dict:
     out = {}
     for table in schemas.TABLE_ORDER:
         out[table] = (spark.read.schema(schemas.CLEAN_SCHEMAS[table])
-                      .options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="true")
+                      .options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema="true", multiLine=table in LINE_BREAK_TABLES)
                       .csv(f"{base.rstrip('/')}/{table}"))
     return out
 
@@ -175,12 +186,19 @@ PUBLICATION_LOG = "_publications"
 
 def published_version(spark: SparkSession, published_base: str):
     """Folder of the newest complete publication under ``published_base``, or None."""
-    log_path = f"{published_base.rstrip('/')}/{PUBLICATION_LOG}"
-    try:
-        rows = spark.read.parquet(log_path).orderBy(F.col("published_at").desc()).limit(1).collect()
-    except Exception:  # no publication yet
-        return None
-    return rows[0]["folder"] if rows else None
+    log = read_if_stored(spark, f"{published_base.rstrip('/')}/{PUBLICATION_LOG}")
+    newest = log.orderBy(F.col("published_at").desc()).limit(1).collect() if log else []
+    return newest[0]["folder"] if newest else None
+
+
+def _new_version(published_base: str) -> str:
+    return f"{published_base.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def _log_publication(spark: SparkSession, published_base: str, folder: str) -> None:
+    """Makes a complete version folder the current one."""
+    (spark.createDataFrame([(folder, int(time.time() * 1000))], "folder string, published_at long").coalesce(1)
+     .write.mode("append").parquet(f"{published_base.rstrip('/')}/{PUBLICATION_LOG}"))
 
 
 def read_published(spark: SparkSession, published_base: str) -> dict | None:
@@ -200,11 +218,10 @@ def refresh_clean_tables(spark: SparkSession, export_base: str, published_base:
     result = _report(spark, [(r.table_name, r.rows, r.violations) for r in report],
                      "table_name string, rows long, violations long")
     if all(r.violations == 0 for r in report):
-        folder = f"{published_base.rstrip('/')}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        folder = _new_version(published_base)
         for table in schemas.TABLE_ORDER:
             typed[table].write.mode("overwrite").parquet(f"{folder}/{table}")
-        spark.createDataFrame([(folder, int(time.time() * 1000))], "folder string, published_at long") \
-            .write.mode("append").parquet(f"{published_base.rstrip('/')}/{PUBLICATION_LOG}")
+        _log_publication(spark, published_base, folder)
     return result
 
 
@@ -223,6 +240,77 @@ def build_star_schema(spark: SparkSession, clean: dict, register: bool = True) -
     return reduce(DataFrame.unionByName, parts)
 
 
+# Parents first, so that a child sees which parents were published.
+PUBLISHING_ORDER = ("customers", "sellers", "categories", "products", "orders", "order_items", "payments", "reviews", "geolocation")
+# A reference that is emptied instead of setting its row aside when the parent is missing.
+OPTIONAL_REFERENCES = (("products", "product_category_name"),)
+STAR_SCHEMA = "analytics"
+
+
+def broken_rules(df: DataFrame, table: str, published: dict) -> DataFrame:
+    """The rows with broken_rules, the declared rules that each breaks against the published parents, and ``changed``."""
+    broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.REQUIRED_COLUMNS[table]]
+    columns, changed = df.columns, F.lit(False)
+    keys = schemas.PRIMARY_KEYS.get(table)
+    if keys:
+        repeated = df.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
+        df = df.join(repeated, list(keys), "left")
+        missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        broken.append(F.when(missing | F.col("_n").isNotNull(), F.lit("primary_key")))
+    for child, column, parent, parent_column in schemas.FOREIGN_KEYS:
+        if child == table:
+            known = published[parent].select(F.col(parent_column).alias(column), F.lit(True).alias(f"_known_{column}"))
+            df = df.join(known, column, "left")
+            orphan = F.col(column).isNotNull() & F.col(f"_known_{column}").isNull()
+            if (table, column) in OPTIONAL_REFERENCES:
+                changed = orphan
+            else:
+                broken.append(F.when(orphan, F.lit(f"foreign_key:{column}")))
+    return df.select(*columns, F.array_compact(F.array(*broken)).alias("broken_rules"), changed.alias("changed"))
+
+
+def publish_warehouse(spark: SparkSession, clean: dict, published_base: str) -> DataFrame:
+    """Publish the clean tables although some rows break a rule, and store the star schema.
+
+    Rows that break a declared rule are set aside in ``<version>/quarantine/<table>`` with the rules' names, and so are
+    the children of removed parents. A product whose category is not published stays, without category; the version's
+    ``removed_categories`` keeps what it had. The nine tables become current together, when all are complete, so a
+    stopped run changes nothing. Returns (object_name, rows_published, rows_quarantined, rows_changed).
+    """
+    folder = _new_version(published_base)
+    published, report = {}, []
+    for table in PUBLISHING_ORDER:
+        judged = broken_rules(clean[table], table, published).withColumn("kept", F.size("broken_rules") == 0)
+        judged.write.parquet(f"{folder}/judged/{table}")
+        judged = spark.read.schema(judged.schema).parquet(f"{folder}/judged/{table}")
+        kept = judged.where("kept")
+        for child, column in OPTIONAL_REFERENCES:
+            if child == table:
+                kept.where("changed").select(*schemas.PRIMARY_KEYS[table], column).write.parquet(f"{folder}/removed_categories")
+                kept = kept.withColumn(column, F.when(~F.col("changed"), F.col(column)))
+        kept.select(*clean[table].columns).write.parquet(f"{folder}/{table}")
+        judged.where("not kept").select(*clean[table].columns, "broken_rules").write.parquet(f"{folder}/quarantine/{table}")
+        counts = judged.agg(F.count_if("kept"), F.count_if(~F.col("kept")), F.count_if(F.col("kept") & F.col("changed"))).first()
+        report.append((table, *counts))
+        published[table] = read_clean_tables(spark, folder, (table,))[table]
+    for name, df in model.star_schema(published).items():
+        report.append((name, _write_counted(df, f"{folder}/{STAR_SCHEMA}/{name}"), None, None))
+    _log_publication(spark, published_base, folder)
+    open_star_schema(spark, published_base)
+    return _report(spark, report, "object_name string, rows_published long, rows_quarantined long, rows_changed long")
+
+
+def open_star_schema(spark: SparkSession, published_base: str) -> None:
+    """Makes the published star schema available as tables of the SQL schema ``analytics``, in any later session too."""
+    folder = published_version(spark, published_base)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {STAR_SCHEMA}")
+    for name in STAR_OBJECTS:
+        spark.sql(f"DROP TABLE IF EXISTS {STAR_SCHEMA}.{name}")  # the definition only: the files lie outside the schema
+        spark.catalog.createTable(f"{STAR_SCHEMA}.{name}", f"{folder}/{STAR_SCHEMA}/{name}", "parquet")
+
+
+STAR_OBJECTS = ("dim_zip_codes", "dim_time", "dim_customer", "dim_product", "dim_seller", "dim_order", "dim_payment", "fact_order_items")
+
 METRICS = ("total_revenue", "total_orders", "average_ticket", "items_sold", "average_freight_per_order",
            "revenue_by_category", "monthly_revenue", "monthly_orders", "monthly_freight", "order_status_share",
            "top_categories", "revenue_by_payment_type", "freight_by_state", "state_summary")
@@ -245,25 +333,22 @@ def dashboard_metrics(star: dict, start=None, end=None) -> dict:
 def nightly_refresh(spark: SparkSession, raw_base: str, work_base: str) -> DataFrame:
     """End to end: clean, export, checked publish, star schema, all fourteen metrics.
 
-    The star schema and metrics are computed from the published tables (or
-    from the freshly written clean tables when the checks rejected the
-    publication and nothing was published before). Every step's output is
-    written under ``work_base``. Returns (step, object_name, rows).
+    Rows that break a rule are set aside, everything else is published, and the
+    star schema and metrics are computed from the published tables alone. Every
+    step's output is written under ``work_base``. Returns (step, object_name, rows).
     """
     work = work_base.rstrip("/")
     rows = []
     cleaned = clean_all(spark, raw_base, f"{work}/clean").collect()
     rows += [("clean", r.table_name, r.rows) for r in cleaned]
-    clean = read_clean_tables(spark, f"{work}/clean")
-    exported = export_clean_csv(spark, clean, f"{work}/export").collect()
+    exported = export_clean_csv(spark, read_clean_tables(spark, f"{work}/clean"), f"{work}/export").collect()
     rows += [("export", r.table_name, r.rows_written) for r in exported]
-    checked = refresh_clean_tables(spark, f"{work}/export", f"{work}/published").collect()
-    rows += [("violations", r.table_name, r.violations) for r in checked]
-    source = read_published(spark, f"{work}/published") or clean
-    star = model.star_schema(source)
-    for name, df in star.items():
-        rows.append(("star", name, _write_counted(df, f"{work}/star/{name}")))
-    stored = {name: spark.read.parquet(f"{work}/star/{name}") for name in star}
+    for r in publish_warehouse(spark, load_typed_csv(spark, f"{work}/export"), f"{work}/published").collect():
+        rows.append(("star" if r.object_name in STAR_OBJECTS else "published", r.object_name, r.rows_published))
+        if r.rows_quarantined is not None:
+            rows.append(("violations", r.object_name, r.rows_quarantined))
+    folder = published_version(spark, f"{work}/published")
+    stored = {name: spark.read.parquet(f"{folder}/{STAR_SCHEMA}/{name}") for name in STAR_OBJECTS}
     for name, df in dashboard_metrics(stored).items():
         rows.append(("metric", name, _write_counted(df.coalesce(1), f"{work}/metrics/{name}")))
     return _report(spark, rows, "step string, object_name string, rows long")

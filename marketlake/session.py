@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,24 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.sql.maxPlanStringLength": str(2 * 1024 * 1024),
 }
 
-# Longest plan text kept in logs and execution events. The cleaning plans
-# embed large constant tables (the Unicode fold), and adaptive execution
-# renders the plan text again after every stage, so unbounded text would
-# cost driver memory without telling anyone more.
-PLAN_TEXT_LIMIT = 2 * 1024 * 1024
-
-
-def limit_plan_text(spark: SparkSession, limit: int = PLAN_TEXT_LIMIT) -> None:
-    """Cap ``spark.sql.maxPlanStringLength`` at ``limit`` unless it is already lower."""
-    current = spark.conf.get("spark.sql.maxPlanStringLength", None)
-    digits = "".join(ch for ch in str(current or "") if ch.isdigit())
-    if not digits or int(digits) > limit:
-        spark.conf.set("spark.sql.maxPlanStringLength", str(limit))
-
-
 def build_session(master: str | None = None, app_name: str = "marketlake", conf: dict | None = None) -> SparkSession:
     """A SparkSession with the recommended settings (overridable by ``conf``)."""
     builder = SparkSession.builder.appName(app_name)
@@ -47,24 +30,15 @@ def build_session(master: str | None = None, app_name: str = "marketlake", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs write intermediate tables and stream state below it. When it is not
-    set and Spark runs in local mode (tests, a laptop), a private temporary
-    folder is created and registered; on a cluster it must be set.
+    Jobs write intermediate tables and stream state below it, so it must be a
+    folder that the driver and all executors reach.
     """
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    registered = sc.getCheckpointDir()
-    if configured and not registered:
-        sc.setCheckpointDir(configured)
-    path = configured or registered
-    if path:
-        return path.rstrip("/")
-    if not sc.master.startswith("local"):
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="marketlake-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

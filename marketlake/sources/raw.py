@@ -8,19 +8,31 @@ rules follow the export order even after Spark has split and shuffled it.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake import rules, schemas
 from marketlake.functions.sqltext import ident, in_list
-from marketlake.session import limit_plan_text
 
 ORDER = schemas.ORDER_COLUMN
-# Column added by spread_small_input (the task a small input was spread to).
-SPREAD_COLUMN = "_spread_task"
+# Session setting: deal the rows of every raw table to this many tasks after the
+# scan. Useful for extracts written as one file with one row group, which a single
+# task would otherwise clean alone; unset, tables keep the partitions of their scan.
+PARTITIONS_SETTING = "marketlake.read.partitions"
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was ever written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def raw_path(base: str, table: str, fmt: str = "parquet") -> str:
@@ -64,15 +76,17 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
 
     The declared schema is applied without inference, so building a job reads
     no file footers. With ``validate`` the extract's own columns are checked
-    first and RawTableError is raised when a declared column is missing; the
-    optional ``noise_flag`` reads as null when absent.
+    first and RawTableError is raised when a declared column is missing or is
+    not text; the optional ``noise_flag`` reads as null when absent.
     """
-    limit_plan_text(spark)
     if validate:
-        found = spark.read.format(fmt).options(header=True).load(path).columns
+        found = dict(spark.read.format(fmt).options(header=True).load(path).dtypes)
         missing = [c for c in schemas.RAW_TABLES[table][1] if c not in found]
         if missing:
             raise RawTableError(f"{path}: missing declared columns {', '.join(missing)}")
+        typed = [f"{c} ({found[c]})" for c in schemas.raw_columns(table) if found.get(c, "string") != "string"]
+        if typed:
+            raise RawTableError(f"{path}: columns that are not text: {', '.join(typed)}")
     reader = spark.read.schema(raw_schema(table))
     if fmt == "csv":
         df = reader.options(header=True, escape='"', multiLine=(table == "reviews")).csv(path)
@@ -81,26 +95,17 @@ def read_raw_table(spark: SparkSession, path: str, table: str, fmt: str = "parqu
     cols = list(schemas.raw_columns(table))
     if with_order:
         df = df.select(*cols, export_order(fmt).alias(ORDER))
-    return null_read_tokens(spread_small_input(df), cols)
-
+    return null_read_tokens(_dealt(df), cols)
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than the cluster has cores.
 
-    An extract written as one file with one row group is scanned by a single
-    task, which would then run all the per-row text work alone. Such an input
-    is small (fewer splits than cores), so a round-robin repartition costs
-    little; a large input already has enough splits and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # The task number is not deterministic, so Catalyst keeps the row
-        # filters of later steps above the repartition instead of pushing
-        # them (with the text rules they contain) into the single scan task.
-        # The always-true filter keeps the column from being pruned away.
-        spread = df.repartition(cores).withColumn(SPREAD_COLUMN, F.spark_partition_id())
-        return spread.filter(F.col(SPREAD_COLUMN) >= 0)
-    return df
+def _dealt(df: DataFrame) -> DataFrame:
+    partitions = df.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    if not partitions:
+        return df
+    # The task number is not deterministic, so Catalyst keeps later row filters,
+    # with the text rules they contain, out of the scan's own task.
+    task = "_task"
+    return df.repartition(int(partitions)).withColumn(task, F.spark_partition_id()).filter(F.col(task) >= 0)
 
 
 def read_raw_catalog(spark: SparkSession, base: str, fmt: str = "parquet", tables=None,
@@ -116,22 +121,16 @@ INGEST_SCHEMA = "table_name string, loaded boolean, rows long, error string"
 def ingest_raw_catalog(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """Load status of each raw extract: (table_name, loaded, rows, error).
 
-    A table that fails to load is reported with its error and does not stop
-    the others. Row counts include empty and repeated rows; the nine counts
-    run as one Spark job.
+    A table that fails to load or to be counted is reported with its error and
+    does not stop the others. Row counts include empty and repeated rows.
     """
-    counted, failed = [], []
-    for table in schemas.TABLE_ORDER:
+
+    def status(table: str) -> tuple:
         try:
-            df = read_raw_table(spark, raw_path(base, table, fmt), table, fmt, with_order=False,
-                                validate=True)
+            df = read_raw_table(spark, raw_path(base, table, fmt), table, fmt, with_order=False, validate=True)
+            return table, True, df.count(), None
         except Exception as exc:  # any read failure is reported, not raised
-            failed.append((table, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
-            continue
-        counted.append(df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(table).alias("table_name"), F.lit(True).alias("loaded"), F.col("rows"),
-            F.lit(None).cast("string").alias("error")))
-    parts = counted + ([spark.createDataFrame(failed, INGEST_SCHEMA)] if failed else [])
-    if not parts:
-        return spark.createDataFrame([], INGEST_SCHEMA)
-    return reduce(DataFrame.unionByName, parts)
+            return table, False, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+
+    with ThreadPoolExecutor(max_workers=len(schemas.TABLE_ORDER)) as pool:
+        return spark.createDataFrame(list(pool.map(status, schemas.TABLE_ORDER)), INGEST_SCHEMA)

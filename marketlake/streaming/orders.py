@@ -23,19 +23,11 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators.rows import keep_first, keep_referenced
 from marketlake.plans import cleaning
-from marketlake.sources.raw import export_order, null_read_tokens, raw_schema
+from marketlake.sources.raw import export_order, null_read_tokens, raw_schema, read_if_stored
 
 BATCH = "batch_id"
 
 
-def _stored_keys(spark: SparkSession, target: str, before_batch: int, keys) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(target)
-    except Exception:  # nothing stored yet
-        return None
-    return stored.filter(F.col(BATCH) < before_batch).select(*keys)
-
-
 def merge_orders_batch(spark: SparkSession, raw_batch: DataFrame, customers: DataFrame, target: str,
                        batch_id: int) -> int:
     """Merge one batch of raw orders into the clean orders folder ``target``.
@@ -45,9 +37,11 @@ def merge_orders_batch(spark: SparkSession, raw_batch: DataFrame, customers: Dat
     """
     df = keep_referenced(cleaning.prepare_orders(raw_batch), "customer_id", customers, "customer_id")
     df = keep_first(df, ["order_id"])
-    stored = _stored_keys(spark, target, batch_id, ["order_id"])
+    stored = read_if_stored(spark, target)
     if stored is not None:
-        df = df.join(stored, "order_id", "left_anti")
+        # Of the stored history only the keys of this batch are kept for the comparison.
+        earlier = stored.filter(F.col(BATCH) < batch_id).select("order_id")
+        df = df.join(earlier.join(df.select("order_id"), "order_id", "left_semi"), "order_id", "left_anti")
     out = cleaning.finish_orders(df)
     path = f"{target.rstrip('/')}/{BATCH}={batch_id}"
     out.write.mode("overwrite").parquet(path)

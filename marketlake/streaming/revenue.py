@@ -18,26 +18,20 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators.rows import keep_first
 from marketlake.plans import cleaning
-from marketlake.sources.raw import export_order, null_read_tokens, raw_schema
+from marketlake.sources.raw import export_order, null_read_tokens, raw_schema, read_if_stored
 
 BATCH = "batch_id"
 KEYS = ["order_id", "order_item_id"]
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int):
-    try:
-        return spark.read.parquet(path).filter(F.col(BATCH) < batch_id)
-    except Exception:  # nothing stored yet
-        return None
-
-
 def merge_items_batch(spark: SparkSession, raw_batch: DataFrame, orders: DataFrame, products: DataFrame,
                       sellers: DataFrame, target: str, batch_id: int) -> None:
     """Clean one batch of raw items and store its decided keys and monthly sums."""
     base = target.rstrip("/")
     df = keep_first(cleaning.prepare_order_items(raw_batch, orders, products, sellers), KEYS)
-    decided = _earlier(spark, f"{base}/keys", batch_id)
+    decided = read_if_stored(spark, f"{base}/keys")
     if decided is not None:
+        decided = decided.filter(F.col(BATCH) < batch_id)
         # Keys compare null-safely: a null item number equals a null one.
         d = decided.select(*[F.col(k).alias(f"_d_{k}") for k in KEYS])
         df = df.join(d, [df[k].eqNullSafe(d[f"_d_{k}"]) for k in KEYS], "left_anti")

@@ -25,6 +25,10 @@ def test_normalize_text(spark):
         "Sao Paulo", "So Paulo", None, None, None, None, "nan", "a b c", "ne", None]
 
 
+def test_trailing_line_breaks_are_white_space(spark):
+    assert _map(spark, ["Sao Paulo\n", "NA\r\n", "\u2003a\u3000"], normalize_text) == ["Sao Paulo", None, "a"]
+
+
 def test_title_case(spark):
     assert _map(spark, ["santa d'oeste", "mogi-mirim", "SAO PAULO", "3rd ave", None], title_case) == [
         "Santa D'Oeste", "Mogi-Mirim", "Sao Paulo", "3Rd Ave", None]
@@ -42,6 +46,11 @@ def test_numbers(spark):
     values = [" 12.50 ", "-1", "abc", "1e3", "R$ 45,00", "1.234,56", "NaN", "01310", "1310.0", "3.5"]
     assert _map(spark, values, parse_number) == [12.5, -1.0, None, 1000.0, None, None, None, 1310.0, 1310.0, 3.5]
     assert _map(spark, values, parse_whole) == [None, -1, None, 1000, None, None, None, 1310, 1310, None]
+    assert _map(spark, ["1e999", "-1e999", "9007199254740993", "9223372036854775807", "1e30"], parse_number)[:2] == [None, None]
+    assert _map(spark, ["9007199254740993", "9223372036854775807", "1e30", "0.5e1"], parse_whole) == [
+        9007199254740993, 9223372036854775807, None, 5]
+    tiny = _map(spark, ["0.000000000001", "0"], lambda c: to_money(c, (0, 50000, False, True)))
+    assert tiny == [Decimal("0.00"), None]
     money = _map(spark, ["0", "50000", "50000.01", "-1", "10.005"], lambda c: to_money(c, (0, 50000, True, True)))
     assert money == [Decimal("0.00"), Decimal("50000.00"), None, None, Decimal("10.01")]
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import from_raw, schemas
-from marketlake.plans import warehouse
+from marketlake.plans import integrity, warehouse
 from marketlake.streaming import orders as order_stream
 
 
@@ -42,7 +42,7 @@ def test_csv_round_trip(spark, written):
     export = tempfile.mkdtemp(prefix="export-")
     counts = {r.table_name: r.rows_written for r in warehouse.export_clean_csv(spark, clean, export).collect()}
     typed = warehouse.load_typed_csv(spark, export)
-    for table in ("reviews", "order_items", "products", "geolocation"):
+    for table in schemas.TABLE_ORDER:
         assert counts[table] == clean[table].count()
         assert _rows(typed[table]) == _rows(clean[table])
     header = open([os.path.join(export, "products", f) for f in os.listdir(os.path.join(export, "products"))
@@ -50,6 +50,64 @@ def test_csv_round_trip(spark, written):
     assert header.startswith("product_id,product_category_name,product_name_length")
 
 
+def test_csv_keeps_padding_quotes_and_line_breaks(spark, written):
+    clean = dict(warehouse.read_clean_tables(spark, written[0]))
+    # Made-up person ids, a column that keeps its raw text.
+    odd = [("c1", ' u1 ', 1, "A, B", "SP"), ("c2", 'say "hi"', None, None, None), ("c3", "two\r\nlines\t", 2, "C", "RJ")]
+    clean["customers"] = spark.createDataFrame(odd, schemas.CLEAN_SCHEMAS["customers"])
+    export = tempfile.mkdtemp(prefix="export-")
+    warehouse.export_clean_csv(spark, clean, export)
+    assert _rows(warehouse.load_typed_csv(spark, export)["customers"]) == _rows(clean["customers"])
+
+
+def test_ingest_reports_each_table(spark, base):
+    from marketlake.sources.raw import ingest_raw_catalog
+    folder = tempfile.mkdtemp(prefix="raw-")
+    for table in schemas.TABLE_ORDER:
+        name = schemas.raw_name(table)
+        df = spark.read.parquet(f"{base}/{name}.parquet").limit(20)
+        if table == "payments":
+            df = df.withColumn("payment_value", F.lit(1.5))
+        if table != "sellers":
+            df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    damaged = f"{folder}/{schemas.raw_name('orders')}.parquet"
+    part = [f for f in os.listdir(damaged) if f.startswith("part")][0]
+    with open(f"{damaged}/{part}", "wb") as f:
+        f.write(b"not a table")  # a file damaged for the test
+    found = {r.table_name: r for r in ingest_raw_catalog(spark, folder).collect()}
+    assert {t for t, r in found.items() if not r.loaded} == {"payments", "sellers", "orders"}
+    assert all(r.error and r.rows is None for r in found.values() if not r.loaded)
+    assert all(r.rows is not None and r.error is None for r in found.values() if r.loaded)
+
+
+def test_unreadable_history_stops_the_merge(spark, base):
+    from marketlake.sources.raw import raw_path, read_raw_table
+    target = tempfile.mkdtemp(prefix="orders-")
+    os.makedirs(f"{target}/batch_id=0")
+    with open(f"{target}/batch_id=0/part-0.parquet", "wb") as f:
+        f.write(b"not a table")  # a file damaged for the test
+    raw = read_raw_table(spark, raw_path(base, "orders"), "orders")
+    with pytest.raises(Exception):
+        order_stream.merge_orders_batch(spark, raw, from_raw.clean_customers(spark, base), target, 1)
+    assert not os.path.exists(f"{target}/batch_id=1")
+
+
+def test_publish_sets_offenders_aside(spark, written):
+    clean = warehouse.read_clean_tables(spark, written[0])
+    published = tempfile.mkdtemp(prefix="published-")
+    report = {r.object_name: r for r in warehouse.publish_warehouse(spark, clean, published).collect()}
+    stored = warehouse.read_published(spark, published)
+    for table in schemas.TABLE_ORDER:
+        assert report[table].rows_published == stored[table].count()
+        assert report[table].rows_published + report[table].rows_quarantined == clean[table].count()
+    assert integrity.violations_per_table(stored).where("violations > 0").count() == 0
+    assert report["products"].rows_changed > 0
+    folder = warehouse.published_version(spark, published)
+    aside = spark.read.parquet(f"{folder}/quarantine/categories")
+    assert {tuple(r.broken_rules) for r in aside.collect()} == {("not_null:product_category_name_english",)}
+    assert spark.table("analytics.fact_order_items").count() == report["fact_order_items"].rows_published
+
+
 def test_refresh_publishes_all_or_nothing(spark, written):
     out, _ = written
     clean = warehouse.read_clean_tables(spark, out)
