@@ -115,7 +115,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFra
     vectors = vectors.withColumn("length", F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     turn = rotation(vectors)
     leaders = vectors.orderBy(F.desc("length"), "id").limit(LEADERS).select("id", "v").collect()
-    leader_ids, leader_vectors = np.array([r.id for r in leaders], np.int64), np.array([r.v for r in leaders]).reshape(len(leaders), -1)
+    leader_ids, leader_vectors = np.array([r.id for r in leaders], np.int64), np.array([r.v for r in leaders]).reshape(len(leaders), len(turn))
     shared = spark.sparkContext.broadcast((turn, leader_ids, leader_vectors))
 
     def floors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,7 @@ def planned(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), slopes: tup
         words = F.greatest(F.lit(0), F.least("size", F.round(F.col("target")).cast("long") - at))
         done = at / F.nullif(F.col("target"), F.lit(0.0))
         flat = 1 - F.col("slope")
-        return F.struct(words.alias("words"), (2 * done / (flat + F.sqrt(flat * flat + 4 * F.col("slope") * done))).alias("position"))
+        return F.struct(words.alias("words"), F.coalesce(F.try_divide(2 * done, flat + F.sqrt(flat * flat + 4 * F.col("slope") * done)), F.lit(0.0)).alias("position"))
 
     uses = F.filter(F.array(*[use(i) for i in range(math.ceil(most))]), lambda u: u["words"] > 0)
     placed = placed.withColumn("copies", uses)
@@ -88,7 +88,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     Where a source reaches its target inside a document, that copy ends after the words still wanted, joined by single spaces.
     """
     uses = planned(docs, **options).select("doc", "size", F.explode("copies").alias("use"))
-    words = F.split(F.ltrim(F.lit(" \t\n\x0b\x0c\r"), F.col("doc.text")), f"[{WHITE}]+")
+    words = F.split(F.ltrim(F.col("doc.text"), F.lit(" \t\n\x0b\x0c\r")), f"[{WHITE}]+")
     text = F.when(F.col("use.words") < F.col("size"), F.array_join(F.slice(words, 1, F.col("use.words").cast("int")), " ")).otherwise(F.col("doc.text"))
     ordered = uses.orderBy("use.position", "doc.doc_id")
     return ordered.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
