@@ -75,3 +75,15 @@ def sample_offenders(df: DataFrame, rule, n: int = 5, order_col: str = ORDER) ->
     if order_col in df.columns:
         out = out.orderBy(F.col(order_col))
     return out.limit(n)
+
+
+def project_once(df: DataFrame, columns: dict) -> DataFrame:
+    """``df.withColumns(columns)`` whose expressions later filters and joins do not repeat.
+
+    Catalyst pushes conditions on a computed column below the projection and
+    copies the whole expression into each of them. For long text rules that
+    multiplies the work per row and the size of the plan. Beside a column that
+    is not deterministic, the projection is left alone.
+    """
+    task = "_projected_by"
+    return df.withColumns({**columns, task: F.spark_partition_id()}).filter(F.col(task) >= 0).drop(task)

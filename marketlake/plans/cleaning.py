@@ -29,7 +29,7 @@ from marketlake.functions.text import (in_domain, in_domain_sql, lower_sql, norm
 from marketlake.functions.timestamps import parse_timestamp, parse_timestamp_sql, within_period
 from marketlake.operators.modes import impute_by_mode
 from marketlake.operators.rows import (append_missing, drop_empty_rows, drop_exact_copies,
-                                       keep_first, keep_referenced)
+                                       keep_first, keep_referenced, project_once)
 
 ORDER = schemas.ORDER_COLUMN
 
@@ -55,9 +55,9 @@ def _state(c):
 def clean_customers(raw: DataFrame) -> DataFrame:
     """One valid row per customer id with standard city, state and zip prefix."""
     df = drop_empty_rows(raw, _raw_cols("customers"))
-    df = df.withColumn("customer_id", normalize_text("customer_id")).filter(F.col("customer_id").isNotNull())
+    df = project_once(df, {"customer_id": normalize_text("customer_id")}).filter(F.col("customer_id").isNotNull())
     df = keep_first(df, ["customer_id"])
-    df = df.withColumns({
+    df = project_once(df, {
         "customer_city": title_case(lower_sql(normalize_text_sql("customer_city"))),
         "customer_state": _state("customer_state"),
     })
@@ -72,7 +72,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
 def clean_sellers(raw: DataFrame) -> DataFrame:
     """One row per seller id with standard city, state and zip prefix."""
     df = drop_empty_rows(raw, _raw_cols("sellers"))
-    df = df.withColumns({
+    df = project_once(df, {
         "seller_id": normalize_text("seller_id"),
         "seller_city": F.expr(lower_sql(normalize_text_sql("seller_city"))),
         "seller_state": _state("seller_state"),
@@ -88,7 +88,7 @@ def clean_products(raw: DataFrame, category_recodes=None) -> DataFrame:
     """One row per product id; category typos fixed; measures numeric and in range."""
     recodes = rules.PRODUCT_CATEGORY_RECODES if category_recodes is None else category_recodes
     df = drop_empty_rows(raw, _raw_cols("products"))
-    df = df.withColumns({
+    df = project_once(df, {
         "product_id": normalize_text("product_id"),
         "product_category_name": recode(normalize_text_sql("product_category_name"), recodes),
     }).filter(F.col("product_id").isNotNull())
@@ -113,7 +113,7 @@ def clean_categories(raw: DataFrame, source_recodes=None, english_recodes=None,
     english_recodes = rules.CATEGORY_ENGLISH_RECODES if english_recodes is None else english_recodes
     seeds = rules.CATEGORY_SEEDS if seeds is None else seeds
     df = drop_empty_rows(raw, _raw_cols("categories"))
-    df = df.withColumns({
+    df = project_once(df, {
         "product_category_name": recode(lower_sql(normalize_text_sql("product_category_name")), source_recodes),
         "product_category_name_english": recode(lower_sql(normalize_text_sql("product_category_name_english")),
                                                 english_recodes),
@@ -156,7 +156,7 @@ ORDER_TIMESTAMPS = ("order_purchase_timestamp", "order_approved_at", "order_deli
 def prepare_orders(raw: DataFrame) -> DataFrame:
     """Row-local order steps before the parent filter: empty rows, ids, status."""
     df = drop_empty_rows(raw, _raw_cols("orders"))
-    return df.withColumns({
+    return project_once(df, {
         "order_id": normalize_text("order_id"),
         "customer_id": normalize_text("customer_id"),
         "order_status": F.expr(lower_sql(normalize_text_sql("order_status"))),
@@ -188,7 +188,7 @@ def clean_orders(raw: DataFrame, customers: DataFrame | None = None, period=rule
 def prepare_order_items(raw: DataFrame, orders=None, products=None, sellers=None) -> DataFrame:
     """Item steps up to the parent filters (before the first-copy step)."""
     df = drop_empty_rows(raw, _raw_cols("order_items"))
-    df = df.withColumns({c: normalize_text(c) for c in ("order_id", "product_id", "seller_id")})
+    df = project_once(df, {c: normalize_text(c) for c in ("order_id", "product_id", "seller_id")})
     df = df.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     # The three parent filters commute. The large order filter runs last, so
     # that its order_id partitioning also serves the first-copy step (keyed
@@ -218,7 +218,7 @@ def clean_order_items(raw: DataFrame, orders=None, products=None, sellers=None)
 def clean_payments(raw: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Known order, first copy per (order, sequence), valid numbers."""
     df = drop_empty_rows(raw, _raw_cols("payments"))
-    df = df.withColumns({
+    df = project_once(df, {
         "order_id": normalize_text("order_id"),
         "payment_type": F.expr(lower_sql(normalize_text_sql("payment_type"))),
     }).filter(F.col("order_id").isNotNull())
@@ -237,7 +237,7 @@ def clean_payments(raw: DataFrame, orders: DataFrame | None = None) -> DataFrame
 def clean_reviews(raw: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Known order, first copy per review id, whole scores 1-5, parsed dates."""
     df = drop_empty_rows(raw, _raw_cols("reviews"))
-    df = df.withColumns({c: normalize_text(c) for c in (
+    df = project_once(df, {c: normalize_text(c) for c in (
         "review_id", "order_id", "review_comment_title", "review_comment_message")})
     df = df.filter(F.col("review_id").isNotNull() & F.col("order_id").isNotNull())
     if orders is not None:
