@@ -20,23 +20,19 @@ def group_mode(df: DataFrame, keys, value: str, alias: str | None = None) -> Dat
     return best.select(*keys, F.col("_best.v").alias(alias))
 
 
-def impute_by_mode(df: DataFrame, value: str, city: str, state: str, state_domain_size: int | None = 27) -> DataFrame:
+def impute_by_mode(df: DataFrame, value: str, city: str, state: str) -> DataFrame:
     """Fill a null ``value`` with the mode of its (city, state), else of its state.
 
     Only the non-null values of ``df`` vote; ties go to the smallest value; a
-    null city or state never matches a group. The mode tables hold one row
-    per (city, state) and per state. The per-state table is bounded by the
-    state domain when the state column is validated against a fixed list
-    (``state_domain_size``), so it is broadcast; the per-city join is left to
-    adaptive execution, which broadcasts it when its measured size is small
-    and otherwise splits skewed cities. The input is read once.
+    null city or state never matches a group. The mode tables hold one row per
+    (city, state) and per state. Both joins are left to adaptive execution,
+    which broadcasts a mode table when its measured size is small and otherwise
+    splits skewed cities.
     """
     votes = df.filter(F.col(value).isNotNull())
     by_city = group_mode(votes.filter(F.col(city).isNotNull() & F.col(state).isNotNull()),
                          [city, state], value, "_mode_city")
     by_state = group_mode(votes.filter(F.col(state).isNotNull()), [state], value, "_mode_state")
-    if state_domain_size is not None:
-        by_state = F.broadcast(by_state)
     return (df.join(by_city, on=[city, state], how="left")
               .join(by_state, on=[state], how="left")
               .withColumn(value, F.coalesce(F.col(value), F.col("_mode_city"), F.col("_mode_state")))

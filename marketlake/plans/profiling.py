@@ -86,7 +86,8 @@ def profile_summary(raw: dict) -> DataFrame:
     # passes over the value counts keep it numerically stable).
     moments = numbers.groupBy("table_name", "column_name").agg(
         n.alias("num_count"), mean.alias("mean"), F.min("x").alias("min"), F.max("x").alias("max"))
-    spread = (numbers.join(moments.select("table_name", "column_name", "mean", "num_count"),
+    # One row per declared numeric column, so this side is small whatever the data.
+    spread = (numbers.join(F.broadcast(moments.select("table_name", "column_name", "mean", "num_count")),
                            ["table_name", "column_name"])
               .groupBy("table_name", "column_name")
               .agg(F.sum(F.col("_n") * (F.col("x") - F.col("mean")) ** 2).alias("_ss"),
@@ -105,7 +106,7 @@ def profile_summary(raw: dict) -> DataFrame:
     return out.select("table_name", "column_name",
                       F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
                       F.coalesce(F.col("distinct"), F.lit(0)).cast("long").alias("distinct"),
-                      "top", "freq", "num_count", "mean", "std", "min", "p25", "p50", "p75", "max")
+                      "top", "freq", F.when(is_numeric, F.coalesce("num_count", F.lit(0))).alias("num_count"), "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def duplicate_rows(raw: dict) -> DataFrame:
