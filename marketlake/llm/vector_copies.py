@@ -113,7 +113,7 @@ def _tree(q: np.ndarray, v: np.ndarray) -> np.ndarray:
         label = least
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.999) -> DataFrame:
+def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
     """(id, n_links, component_id) for every vector (id, v) that has a link; zero vectors have none.
 
     n_links counts the other vectors with at least this cosine that the search met; component_id is the smallest id
@@ -126,8 +126,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9
     sample = [r.v for r in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").collect()]
     if not sample:
         return spark.createDataFrame([], "id long, n_links long, component_id long")
-    # cells grow with the collection until codebooks would outgrow the sample
-    size = int(min(256, max(4, (total / 64) ** 0.5)))
+    # as many cells as the square root of the number of vectors, until codebooks would outgrow the sample
+    size = int(min(256, max(4, total ** 0.25)))
     grid = spark.sparkContext.broadcast(Grid(_unit(np.array(sample)), size, cosine, recall))
 
     def keyed(visits: bool):
