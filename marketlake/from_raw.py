@@ -380,19 +380,14 @@ def profile_raw_catalog(spark, base):
     """All raw profiles as one long report: (report, table_name, item, measure, value).
 
     Every report's numbers are turned into text measures so that they fit one
-    table; the individual reports keep their own typed columns.
+    table; the individual reports keep their own typed columns. Counts that need
+    single rows only come from one pass over each table.
     """
     raw = raw_tables(spark, base)
     reports = {
-        "schema": (profiling.profile_schema(raw), "table_name", "column_name"),
         "summary": (profiling.profile_summary(raw), "table_name", "column_name"),
         "duplicate_rows": (profiling.duplicate_rows(raw), "table_name", None),
         "duplicate_keys": (profiling.duplicate_keys(raw), "table_name", None),
-        "null_counts": (profiling.null_counts(raw), "table_name", "column_name"),
-        "incomplete_rows": (profiling.incomplete_rows(raw), "table_name", None),
-        "sequence_violations": (profiling.sequence_violations(raw["orders"]), None, None),
-        "rule_violations": (profiling.rule_violations(raw), None, "rule"),
-        "coordinate_violations": (profiling.coordinate_violations(raw["geolocation"]), None, None),
         "value_distribution": (profiling.value_distribution(raw), "column_name", "value"),
         "top_seller_states": (profiling.top_seller_states(raw["sellers"]), None, "seller_state"),
         "top_catalog_categories": (profiling.top_catalog_categories(raw["products"], raw["categories"]),
@@ -405,9 +400,7 @@ def profile_raw_catalog(spark, base):
     }
     reports["seller_density"] = (profiling.seller_density(raw["sellers"], raw["geolocation"]).withColumn(
         "cell", F.concat_ws(",", "lat_cell", "lng_cell")), None, "cell")
-    samples = profiling.offender_samples(raw)
-    reports["samples"] = (samples.withColumn("present", F.lit(True)), "table_name", "check")
-    parts = []
+    parts = [profiling.row_counters(raw)]
     for name, (df, table_col, item_col) in reports.items():
         measures = [c for c in df.columns if c not in (table_col, item_col)]
         if not measures:

@@ -75,10 +75,6 @@ def parse_number(c) -> Column:
     return column(parse_number_sql(c))
 
 
-def parse_decimal(c, precision: int = 38, scale: int = 18) -> Column:
-    return column(parse_decimal_sql(c, precision, scale))
-
-
 def parse_whole(c) -> Column:
     return column(parse_whole_sql(c))
 

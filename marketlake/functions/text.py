@@ -146,22 +146,6 @@ def upper_sql(c) -> Sql:
     return Sql(f"upper({arg(c)})")
 
 
-def strip_whitespace(c) -> Column:
-    return column(strip_whitespace_sql(c))
-
-
-def collapse_ascii_whitespace(c) -> Column:
-    return column(collapse_ascii_whitespace_sql(c))
-
-
-def fold_to_ascii(c) -> Column:
-    return column(fold_to_ascii_sql(c))
-
-
-def repair_latin1_misread(c) -> Column:
-    return column(repair_latin1_misread_sql(c))
-
-
 def normalize_text(c, null_tokens=rules.NORMALIZED_NULL_TOKENS) -> Column:
     return column(normalize_text_sql(c, null_tokens))
 

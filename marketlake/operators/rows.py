@@ -53,30 +53,12 @@ def keep_referenced(df: DataFrame, column: str, parent: DataFrame, parent_column
     return df.join(keys, on=column, how="left_semi")
 
 
-def require(df: DataFrame, columns) -> DataFrame:
-    """Drop rows that lack any of ``columns``."""
-    return df.dropna(how="any", subset=list(columns))
-
-
 def append_missing(df: DataFrame, seed: DataFrame, key: str) -> DataFrame:
     """Append the seed rows whose key is absent from ``df``; existing rows win."""
     missing = seed.join(df.select(key), on=key, how="left_anti")
     return df.unionByName(missing, allowMissingColumns=True)
 
 
-def sample_offenders(df: DataFrame, rule, n: int = 5, order_col: str = ORDER) -> DataFrame:
-    """The first ``n`` rows (in export order) for which ``rule`` is true.
-
-    The limit is the point of the operator: it shows examples of a problem.
-    Spark keeps only the top ``n`` per task before merging, so the sample
-    costs one pass without a full sort.
-    """
-    out = df.filter(rule)
-    if order_col in df.columns:
-        out = out.orderBy(F.col(order_col))
-    return out.limit(n)
-
-
 def project_once(df: DataFrame, columns: dict) -> DataFrame:
     """``df.withColumns(columns)`` whose expressions later filters and joins do not repeat.
 

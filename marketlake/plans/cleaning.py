@@ -24,7 +24,7 @@ from marketlake import rules, schemas
 from marketlake.functions.numbers import (keep_within, parse_number, parse_number_sql, parse_whole,
                                           parse_whole_sql, to_money, within)
 from marketlake.functions.sqltext import Sql
-from marketlake.functions.text import (in_domain, in_domain_sql, lower_sql, normalize_text,
+from marketlake.functions.text import (in_domain, lower_sql, normalize_text,
                                        normalize_text_sql, recode, title_case, upper_sql)
 from marketlake.functions.timestamps import parse_timestamp, parse_timestamp_sql, within_period
 from marketlake.operators.modes import impute_by_mode
@@ -250,32 +250,3 @@ def clean_reviews(raw: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     df = df.withColumn("review_answer_timestamp",
                        F.when(answer < F.col("review_creation_date"), F.lit(None)).otherwise(answer))
     return _project(df, "reviews")
-
-
-def clean_tables(raw: dict, parents: dict | None = None) -> dict:
-    """Clean every raw table, parents before children.
-
-    ``raw`` maps short table names to raw DataFrames. ``parents`` may supply
-    already cleaned (for example, published and re-read) parent tables; any
-    parent not given is cleaned here, so children always see cleaned parents.
-    """
-    out = dict(parents or {})
-    if "customers" not in out:
-        out["customers"] = clean_customers(raw["customers"])
-    if "products" not in out:
-        out["products"] = clean_products(raw["products"])
-    if "sellers" not in out:
-        out["sellers"] = clean_sellers(raw["sellers"])
-    if "categories" not in out:
-        out["categories"] = clean_categories(raw["categories"])
-    if "geolocation" not in out:
-        out["geolocation"] = clean_geolocation(raw["geolocation"])
-    if "orders" not in out:
-        out["orders"] = clean_orders(raw["orders"], out["customers"])
-    if "order_items" not in out:
-        out["order_items"] = clean_order_items(raw["order_items"], out["orders"], out["products"], out["sellers"])
-    if "payments" not in out:
-        out["payments"] = clean_payments(raw["payments"], out["orders"])
-    if "reviews" not in out:
-        out["reviews"] = clean_reviews(raw["reviews"], out["orders"])
-    return out

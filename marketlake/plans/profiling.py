@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import rules, schemas
@@ -341,40 +341,45 @@ def seller_density(sellers: DataFrame, geolocation: DataFrame, cell: float = 1.0
             .agg(F.count(F.lit(1)).alias("sellers")))
 
 def offender_samples(raw: dict, n: int = 5) -> DataFrame:
-    """Example rows of each raw-data problem: (check, table_name, row_json).
+    """Up to ``n`` records of each (table_name, rule) of ``offending_rows``, the most repeated first."""
+    rank = F.row_number().over(Window.partitionBy("table_name", "rule").orderBy(F.desc("copies"), "record"))
+    return offending_rows(raw).withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
-    Up to ``n`` rows per check, the first in export order: rows with a null
-    column, repeated keys, reversed order timestamps, rule breaks and
-    coordinates outside the wide box.
-    """
-    from marketlake.operators.rows import sample_offenders
 
-    def sample(check, table, rule):
-        df = raw[table]
-        cols = _columns(table)
-        picked = sample_offenders(df, rule, n)
-        return picked.select(F.lit(check).alias("check"), F.lit(schemas.raw_name(table)).alias("table_name"),
-                             F.to_json(F.struct(*cols)).alias("row_json"))
+def row_checks(table: str) -> dict:
+    """Every check of single raw rows, as conditions that mark offenders: gaps, value rules, time order and coordinates."""
+    checks = {"incomplete_row": reduce(lambda a, b: a | b, [F.col(c).isNull() for c in _columns(table)]), **value_rules().get(table, {})}
+    if table == "orders":
+        steps = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date")
+        names = ("approved_before_purchase", "carrier_before_approval", "delivery_before_carrier")
+        checks |= {name: parse_timestamp(later) < parse_timestamp(earlier) for name, earlier, later in zip(names, steps, steps[1:])}
+    if table == "geolocation":
+        places = zip(("geolocation_lat", "geolocation_lng"), rules.WIDE_BOX)
+        checks["coordinate_outside_box"] = reduce(lambda a, b: a | b, [(parse_number(c) < low) | (parse_number(c) > high) for c, (low, high) in places])
+    return checks
+
 
+def row_counters(raw: dict) -> DataFrame:
+    """Rows, non-null values and offenders of every row check, in one pass over each table.
+
+    (report, table_name, item, measure, value): report ``schema`` has a column as item, ``checks`` a check with its
+    number of rows and, as ``first``, the first offending row in export order.
+    """
     parts = []
     for table in _tables(raw):
-        parts.append(sample("incomplete_row", table,
-                            reduce(lambda a, b: a | b, [F.col(c).isNull() for c in _columns(table)])))
-    orders = raw["orders"]
-    p, a = parse_timestamp("order_purchase_timestamp"), parse_timestamp("order_approved_at")
-    c, d = parse_timestamp("order_delivered_carrier_date"), parse_timestamp("order_delivered_customer_date")
-    parts.append(sample("approved_before_purchase", "orders", F.coalesce(a < p, F.lit(False))))
-    parts.append(sample("carrier_before_approval", "orders", F.coalesce(c < a, F.lit(False))))
-    parts.append(sample("delivery_before_carrier", "orders", F.coalesce(d < c, F.lit(False))))
-    parts.append(sample("price_not_positive", "order_items", F.coalesce(parse_number("price") <= 0, F.lit(False))))
-    parts.append(sample("payment_not_positive", "payments",
-                        F.coalesce(parse_number("payment_value") <= 0, F.lit(False))))
-    score = parse_number("review_score")
-    parts.append(sample("score_out_of_range", "reviews", F.coalesce((score < 1) | (score > 5), F.lit(False))))
-    lat, lng = parse_number("geolocation_lat"), parse_number("geolocation_lng")
-    (lat_lo, lat_hi), (lng_lo, lng_hi) = rules.WIDE_BOX
-    parts.append(sample("coordinate_outside_box", "geolocation",
-                        F.coalesce((lat < lat_lo) | (lat > lat_hi) | (lng < lng_lo) | (lng > lng_hi), F.lit(False))))
+        columns, checks = _columns(table), row_checks(table)
+        row = F.struct(F.col(schemas.ORDER_COLUMN), F.to_json(F.struct(*columns)).alias("json"))
+        counts = raw[table].agg(F.count("*").alias("rows"), *[F.count(c).alias(f"n_{c}") for c in columns],
+                                *[F.count_if(broken).alias(f"n_{name}") for name, broken in checks.items()],
+                                *[F.min(F.when(broken, row))["json"].alias(f"first_{name}") for name, broken in checks.items()])
+
+        def line(report: str, item: str | None, measure: str, column: str):
+            return F.struct(F.lit(report).alias("report"), F.lit(schemas.raw_name(table)).alias("table_name"), F.lit(item).cast("string").alias("item"),
+                            F.lit(measure).alias("measure"), F.col(column).cast("string").alias("value"))
+
+        lines = [line("schema", None, "rows", "rows"), *[line("schema", c, "non_null", f"n_{c}") for c in columns],
+                 *[line("checks", name, measure, f"{column}_{name}") for name in checks for measure, column in (("rows", "n"), ("first", "first"))]]
+        parts.append(counts.select(F.inline(F.array(*lines))))
     return _union(parts)
 
 

@@ -1,7 +1,5 @@
 """Dimensions, metrics and integrity checks against the brute-force model."""
 
-from decimal import Decimal
-
 import pandas as pd
 import pytest
 

@@ -125,3 +125,28 @@ def test_approximate_metrics_within_bounds(spark, data_dir):
             lo, hi = prices.index(value), n - 1 - prices[::-1].index(value)
             target = q * (n - 1)
             assert min(abs(lo - target), abs(hi - target), 0 if lo <= target <= hi else n) <= max(1, 0.01 * n)
+
+
+def test_counters_equal_the_single_reports(spark, data_dir):
+    base = f"{data_dir}/odd"
+    report = from_raw.profile_raw_catalog(spark, base).where("report in ('schema', 'checks')").collect()
+    found = {(r.table_name, r.item, r.measure): r.value for r in report}
+    for r in from_raw.profile_schema(spark, base).collect():
+        assert found[r.table_name, r.column_name, "non_null"] == str(r.non_null) and found[r.table_name, None, "rows"] == str(r.rows)
+    checks = {r.item: int(r.value) for r in report if r.report == "checks" and r.measure == "rows" and r.item != "incomplete_row"}
+    expected = {r.rule: r.violations for r in from_raw.rule_violations(spark, base).collect()}
+    expected |= from_raw.sequence_violations(spark, base).first().asDict()
+    expected["coordinate_outside_box"] = from_raw.coordinate_violations(spark, base).first().violations
+    assert checks == expected
+    for r in from_raw.incomplete_rows(spark, base).collect():
+        assert found[r.table_name, "incomplete_row", "rows"] == str(r.incomplete_rows)
+    assert all((r.value is None) == (found[r.table_name, r.item, "rows"] == "0") for r in report if r.measure == "first")
+
+
+def test_samples_cover_every_broken_rule(spark, data_dir):
+    from marketlake.plans import profiling
+    raw = from_raw.raw_tables(spark, f"{data_dir}/odd")
+    listed = {(r.table_name, r.rule, r.record) for r in profiling.offending_rows(raw).collect()}
+    samples = profiling.offender_samples(raw, n=2).collect()
+    assert {(r.table_name, r.rule) for r in samples} == {x[:2] for x in listed}
+    assert {(r.table_name, r.rule, r.record) for r in samples} <= listed and len(samples) <= 2 * len({x[:2] for x in listed})
