@@ -24,17 +24,17 @@ from marketlake.llm.words import text_slices
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_bytes: int = 4) -> DataFrame:
     """The ids of each document and an end id, cut into full windows and a rest.
 
-    ids is little-endian unsigned 32-bit. A null text is an empty one: its only id is the end id.
+    ids is little-endian and unsigned, with id_bytes bytes per id; two hold vocabularies of up to 65,536 entries. A null text is an empty one: its only id is the end id.
     """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_tokens(tokenizer)
         for part in text_slices(batches):
             ids, starts = encoder.ids(part["text"])
-            ids = np.insert(ids, starts[1:], end_id).astype("<u4")
+            ids = np.insert(ids, starts[1:], end_id).astype(f"<u{id_bytes}")
             starts = starts.astype(np.int64) + np.arange(len(starts))
             totals = np.diff(starts)
             counts = -(-totals // window)
@@ -42,10 +42,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int) -> D
             start = (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)) * window
             length = np.minimum(window, totals[row] - start)
             # pieces stand one after another in ids, so their ends are all the offsets a binary column needs
-            offsets = np.concatenate([[0], np.cumsum(length)]) * 4
+            offsets = np.concatenate([[0], np.cumsum(length)]) * id_bytes
             data = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
             yield pa.record_batch([part["doc_id"].take(pa.array(row)), pa.array(start), pa.array(length), pa.array(totals[row]), data.cast(pa.binary())],
                                   names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        pa.default_memory_pool().release_unused()  # the worker stays, beside the next stage's sorts
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
 

@@ -27,7 +27,7 @@ from marketlake.llm.token_files import NO_ID, pack_ranks, unpack_ranks
 from marketlake.llm.words import split_words, text_slices
 
 #: Text bytes per share of fingerprints, and per automaton.
-SHARE_BYTES, SHARD_BYTES = 16 << 20, 2 << 20
+SHARE_BYTES, SHARD_BYTES = 16 << 20, 512 << 10
 FACTOR = 0x9E3779B97F4A7C15
 PACKED = "share int, prints binary, several binary, control binary, data binary, docs binary, begins binary"
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.llm import mixing, packing, passages, simhash, storage, toxicity
 
@@ -38,6 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces (doc_id, start, length, doc_tokens, ids) with their sequence of at most 2048 tokens and offset in it."""
+    """Token pieces (doc_id, start, length, doc_tokens, ids) with their sequence of at most 2048 tokens and offset in it.
+
+    ids is little-endian unsigned 16-bit.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(storage.stored(packing.token_pieces(docs, tokenizer, 2048, 1), compression="zstd"), 2048)
+    return packing.pack(storage.stored(packing.token_pieces(docs, tokenizer, 2048, 1, id_bytes=2), compression="zstd"), 2048)

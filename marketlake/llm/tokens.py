@@ -26,7 +26,7 @@ PLAIN = re.compile(f"( ?[{LETTERS}]+)([.,;:!?]*)")
 #: A space before a character that is certainly visible.
 WORD_SPACE = re.compile(" (?=[!-~¡-ɏ])")
 #: Words remembered by one Python worker; all are forgotten when there are more.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class PieceTokens:
