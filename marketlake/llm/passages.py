@@ -223,14 +223,14 @@ def _judged(docs: DataFrame, length: int, join_all: bool) -> DataFrame:
             begins = [starts[a:b] for a, b in zip(np.searchsorted(doc_ids, own_ids), np.searchsorted(doc_ids, own_ids, side="right"))]
             own = [words.of(i) for i in range(part.num_rows)]
             references = {}
-            for text, starts in zip(own, begins):
-                for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
+            for text, own_starts in zip(own, begins):
+                for run in np.split(own_starts, np.flatnonzero(np.diff(own_starts) > 1) + 1) if len(own_starts) else []:
                     reference = text[run[0]:run[-1] + length]
                     references[reference.tobytes()] = reference
             automaton = Automaton(r.tolist() for r in references.values())
             keep = np.ones(len(words.codes), bool)
-            for i, starts in enumerate(begins):
-                if len(starts):
+            for i, own_starts in enumerate(begins):
+                if len(own_starts):
                     sizes = automaton.statistics(own[i].tolist())
                     ends = np.flatnonzero(sizes >= length)
                     keep[words.starts[i]:words.starts[i + 1]] = ~covered(ends, sizes[ends], len(sizes))

@@ -84,6 +84,15 @@ def test_repeated_passages(spark, odd_docs):
     assert passages.without_repeats(docs.limit(0), 6).count() == 0
 
 
+def test_repeated_passages_in_every_slice(spark, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD_BYTES", 500)  # a share of documents takes many slices
+    random = np.random.default_rng(5)
+    texts = [" ".join([*map(str, random.integers(0, 99, 20)), *[f"p{i % 9}x{j}" for j in range(8)], *map(str, random.integers(0, 99, 10))]) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(passages.without_repeats(docs, 6).collect(), key=lambda r: r.doc_id)
+    assert [(r.n_words, r.n_removed, r.kept) for r in got] == without_repeats(texts, 6)
+
+
 def test_automaton_statistics():
     machine = passages.Automaton([[1, 2, 3, 4], [2, 3, 5], [7]])
     assert machine.statistics([2, 3, 4, 5, 2, 3, 5, 7, 1, 2, 3, 5]).tolist() == [1, 2, 3, 1, 1, 2, 3, 1, 1, 2, 3, 3]
