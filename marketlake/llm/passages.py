@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from marketlake.llm.token_files import NO_ID, pack_ranks, unpack_ranks
+from marketlake.llm.token_files import pack_ranks, unpack_ranks
 from marketlake.llm.words import split_words, text_slices
 
 #: Text bytes per share of fingerprints, and per automaton.
@@ -203,13 +203,14 @@ def _judged(docs: DataFrame, length: int, join_all: bool) -> DataFrame:
 
     A cleaned text is its remaining words joined by single spaces; join_all does the same to texts that lose none.
     """
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    texts = docs.select(doc_id.alias("doc_id"), F.col("text").cast("string"))
+    # null and shared doc_ids do not tell rows apart; rows that agree in doc_id and text have the same places
+    row_id = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(row_id.alias("doc_id"), F.col("text").cast("string"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // SHARE_BYTES))
     places = _repeats(texts, length, shares)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), F.col("text").cast("string"),
-                       _home_column(doc_id, shares).alias("home"))
+                       row_id.alias("row_id"), _home_column(row_id, shares).alias("home"))
 
     def cleaned(table: pa.Table, places: pa.Table) -> pa.Table:
         doc_ids = np.frombuffer(b"".join(places["docs"].to_pylist()), "<i8")
@@ -219,7 +220,7 @@ def _judged(docs: DataFrame, length: int, join_all: bool) -> DataFrame:
         parts = []
         for part in text_slices(table.combine_chunks().to_batches(), limit=SHARD_BYTES):
             words = split_words(part["text"])
-            own_ids = np.asarray(pc.fill_null(pc.cast(part["doc"].field("doc_id"), pa.int64()), NO_ID))
+            own_ids = np.asarray(part["row_id"])
             begins = [starts[a:b] for a, b in zip(np.searchsorted(doc_ids, own_ids), np.searchsorted(doc_ids, own_ids, side="right"))]
             own = [words.of(i) for i in range(part.num_rows)]
             references = {}
@@ -252,7 +253,7 @@ def without_repeats(docs: DataFrame, length: int = 35) -> DataFrame:
 
     A word goes if any `length` consecutive words around it occur, as a sequence, at another place too: in another
     document or in the same one. All copies go. Windows are judged on the texts as given. Null texts have no words.
-    Expects distinct doc_ids; of rows that share one, each is judged by the places of all. Other columns are ignored.
+    Rows may share a doc_id or have none. Other columns are ignored.
     """
     return _judged(docs.select("doc_id", "text"), length, True).select(F.col("doc.doc_id").cast("long").alias("doc_id"), "n_words", "n_removed", F.col("text").alias("kept"))
 

@@ -93,6 +93,16 @@ def test_repeated_passages_in_every_slice(spark, monkeypatch):
     assert [(r.n_words, r.n_removed, r.kept) for r in got] == without_repeats(texts, 6)
 
 
+def test_repeated_passages_without_distinct_ids(spark):
+    passage = " ".join(f"p{i}" for i in range(8))
+    texts = [passage + " a b c", "x y " + passage, *[" ".join(f"t{i}w{j}" for j in range(12)) for i in range(6)]]
+    for ids in ([None] * 8, [7] * 8):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        got = passages.without_repeats(docs, 6).collect()
+        assert sorted((r.n_words, r.n_removed, r.kept) for r in got) == sorted(without_repeats(texts, 6))
+        assert [r.doc_id for r in got] == ids
+
+
 def test_automaton_statistics():
     machine = passages.Automaton([[1, 2, 3, 4], [2, 3, 5], [7]])
     assert machine.statistics([2, 3, 4, 5, 2, 3, 5, 7, 1, 2, 3, 5]).tolist() == [1, 2, 3, 1, 1, 2, 3, 1, 1, 2, 3, 3]
