@@ -38,16 +38,18 @@ def fingerprint(hashes: np.ndarray) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, length: int = 3) -> DataFrame:
+def fingerprints(docs: DataFrame, length: int = 3, row_id: str | None = None) -> DataFrame:
     """One row per document: doc_id and fingerprint (long, the 64 bits as a signed number).
 
-    A-Z count as a-z. A text that is null or has no word has fingerprint 0.
+    A-Z count as a-z. A text that is null or has no word has fingerprint 0. `row_id` names a column of longs to keep beside them.
     """
+    ids = ["doc_id", *([row_id] if row_id else [])]
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             texts = pc.fill_null(part["text"], "").cast(pa.large_string()).cast(pa.large_binary()).to_pylist()
             bits = np.array([fingerprint(shingle_hashes(t.lower(), length)) for t in texts], np.uint64)
-            yield pa.record_batch([part["doc_id"], pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*[part[c] for c in ids], pa.array(bits.view(np.int64))], names=[*ids, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(rows, "doc_id long, fingerprint long")
+    columns = [F.col(c).cast("long").alias(c) for c in ids]
+    return docs.select(*columns, F.col("text").cast("string")).mapInArrow(rows, ", ".join(f"{c} long" for c in [*ids, "fingerprint"]))

@@ -56,6 +56,12 @@ def close_pairs(distinct: DataFrame, bits: int = 3) -> DataFrame:
     return left.join(right, near).select(F.col("l.f").alias("a"), F.col("r.f").alias("b")).distinct()
 
 
+def _grouped(distinct: DataFrame, bits: int) -> DataFrame:
+    """The distinct fingerprints (f, first) with the group that links put them in."""
+    linked = components(close_pairs(distinct, bits))
+    return distinct.join(linked, distinct.f == linked.node, "left").select("f", "first", F.coalesce("component", "f").alias("group"))
+
+
 def near_copies(docs: DataFrame, length: int = 3, bits: int = 3) -> DataFrame:
     """One row per document: doc_id, fingerprint (long) and component_id, the smallest doc_id reachable by links.
 
@@ -64,14 +70,21 @@ def near_copies(docs: DataFrame, length: int = 3, bits: int = 3) -> DataFrame:
     """
     prints = stored(fingerprints(docs, length))
     distinct = stored(prints.groupBy(F.col("fingerprint").alias("f")).agg(F.min("doc_id").alias("first")))
-    linked = components(close_pairs(distinct, bits))
-    groups = distinct.join(linked, distinct.f == linked.node, "left").select("f", "first", F.coalesce("component", "f").alias("group"))
+    groups = _grouped(distinct, bits)
     firsts = groups.groupBy("group").agg(F.min("first").alias("component_id"))
     found = groups.join(firsts, "group").select(F.col("f").alias("fingerprint"), "component_id")
     return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def first_of_each(docs: DataFrame, length: int = 3, bits: int = 3) -> DataFrame:
-    """The documents without those that have a near copy with a smaller doc_id in their group. Texts without words all stay."""
-    dropped = near_copies(docs.where(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))), length, bits).where("component_id < doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One document of each group of near copies: the one with the smallest doc_id; one without a doc_id only if all are.
+
+    Texts without words form a group like any others. Rows may be repeated or share a doc_id.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    prints = fingerprints(rows, length, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
+    distinct = stored(prints.groupBy(F.col("fingerprint").alias("f")).agg(first.alias("first")))
+    kept = _grouped(distinct, bits).groupBy("group").agg(F.min("first").alias("first")).select("first._row")
+    # rows that agree in doc_id and text have the same key: one of them stays
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -52,10 +52,17 @@ def test_simhash_groups(spark, odd_docs):
     got = {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in simhash.near_copies(docs).collect()}
     assert got == {r.doc_id: (prints[i], rows[label[i]].doc_id) for i, r in enumerate(rows)}
     kept = {r.doc_id for r in simhash.first_of_each(docs).collect()}
-    assert kept == {r.doc_id for i, r in enumerate(rows) if label[i] == i or not words(r.text)}
+    assert kept == {r.doc_id for i, r in enumerate(rows) if label[i] == i}
     assert simhash.near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, a), (None, "alone here"), (None, "alone here"), (8, " "), (9, None), (10, "")]
+    kept = simhash.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (3, b), (3, c), (None, "alone here"), (8, " ")])
+
+
 def without_repeats(texts, length):
     lists = [words(t) for t in texts]
     seen = Counter(tuple(w[i:i + length]) for w in lists for i in range(len(w) - length + 1))
