@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import inner_products, languages, mixing, packing, passages, simhash, storage, token_counts, token_files, toxicity, vector_copies
+from marketlake.llm import centroids, inner_products, languages, lines, mixing, packing, passages, phrases, simhash, storage, token_counts, token_files, toxicity, vector_copies
 from marketlake.llm.vectors import whole_vectors
 
 END_ID = 1
@@ -85,3 +85,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without passages of 35 or more words that occur elsewhere too, with a checksum of what is kept."""
     kept = passages.without_repeats(spark.read.parquet(f"{folder}/documents.parquet"), 35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without lines of 10 or more characters that an earlier document holds, with a checksum of what is kept."""
+    kept = lines.without_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet"), 10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def clusters_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of the 64-dimensional embeddings after five rounds, in steps of 1/256 of a component."""
+    vectors = centroids.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), size=64, scale=256)
+    return centroids.clusters(vectors, count=40, rounds=5, seed=2).withColumnRenamed("id", "vec_id")
+
+
+def phrases_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of each language that occur ten times or more."""
+    return phrases.phrases(spark.read.parquet(f"{folder}/documents.parquet"), least=10, most=2000, within=50)
