@@ -221,6 +221,11 @@ def phrases(docs: DataFrame, least: int = 10, most: int = 2000, within: int = 50
     triples = triples.withColumns({"early": early, "late": late}).withColumn("cut", F.col("early") <= F.col("late")).select(
         "lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("f").alias("a"), F.when(F.col("cut"), F.col("f_a")).otherwise(F.col("f_ab")).alias("l"),
         F.when(F.col("cut"), F.col("f_bc")).otherwise(F.col("f_c")).alias("r"), F.least("early", "late").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = pairs.union(triples).withColumn("rank", rank.cast("long")).where(F.col("rank") <= most)
+    # a language may hold most phrases, and many may tie: ranks are taken within ranges of the final order
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    found = stored(pairs.union(triples).repartitionByRange("lang", *order).withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = found.groupBy("lang", "range").count().withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most)
+    rank = F.row_number().over(Window.partitionBy("lang", "range").orderBy(*order))
+    best = found.join(ranges, ["lang", "range"]).withColumn("rank", rank + F.col("before")).where(F.col("rank") <= most)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
