@@ -38,9 +38,9 @@ def _raw_cols(table):
     return list(schemas.raw_columns(table))
 
 
-def _project(df: DataFrame, table: str) -> DataFrame:
+def _project(df: DataFrame, table: str, keep=()) -> DataFrame:
     schema = schemas.CLEAN_SCHEMAS[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *keep)
 
 
 def _valid_zip(c):
@@ -163,8 +163,8 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     }).filter(F.col("order_id").isNotNull())
 
 
-def finish_orders(df: DataFrame, period=rules.ORDER_PERIOD) -> DataFrame:
-    """Row-local order steps after de-duplication: parse, period, repairs."""
+def finish_orders(df: DataFrame, period=rules.ORDER_PERIOD, keep=()) -> DataFrame:
+    """Row-local order steps after de-duplication: parse, period, repairs. Columns in ``keep`` stay as they are."""
     df = df.withColumns({c: within_period(Sql(parse_timestamp_sql(c)), period) for c in ORDER_TIMESTAMPS})
     purchase, approved = F.col("order_purchase_timestamp"), F.col("order_approved_at")
     df = df.withColumn("order_approved_at", F.when(approved < purchase, purchase).otherwise(approved))
@@ -174,7 +174,7 @@ def finish_orders(df: DataFrame, period=rules.ORDER_PERIOD) -> DataFrame:
     delivered = F.col("order_delivered_customer_date")
     df = df.withColumn("order_delivered_customer_date",
                        F.when(delivered < F.col("order_delivered_carrier_date"), F.lit(None)).otherwise(delivered))
-    return _project(df, "orders")
+    return _project(df, "orders", keep)
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame | None = None, period=rules.ORDER_PERIOD) -> DataFrame:
@@ -199,12 +199,16 @@ def prepare_order_items(raw: DataFrame, orders=None, products=None, sellers=None
     return df.withColumn("order_item_id", parse_whole("order_item_id"))
 
 
+def item_money() -> dict:
+    """Price and freight of raw items as money, null when invalid."""
+    return {"price": to_money("price", rules.PRICE_BOUNDS), "freight_value": to_money("freight_value", rules.FREIGHT_BOUNDS)}
+
+
 def finish_order_items(df: DataFrame) -> DataFrame:
     """Item steps after the first-copy step: dates, money bounds, price required."""
     df = df.withColumns({
         "shipping_limit_date": parse_timestamp("shipping_limit_date"),
-        "price": to_money("price", rules.PRICE_BOUNDS),
-        "freight_value": to_money("freight_value", rules.FREIGHT_BOUNDS),
+        **item_money(),
     }).filter(F.col("price").isNotNull())
     return _project(df, "order_items")
 

@@ -1,18 +1,19 @@
 """Incremental cleaning of raw orders: batch merges and a structured stream.
 
 The clean orders table is kept as a folder partitioned by ``batch_id``. A
-batch of raw orders (in export order, after all earlier batches) is merged by
+batch of raw orders is merged by
 
 1. applying the row-local cleaning steps and the customer filter,
-2. keeping the first valid row per order id inside the batch,
-3. dropping order ids already stored by an earlier batch (earlier export
-   position wins), and
-4. overwriting the batch's own partition.
-
-Step 4 makes a replayed batch (after a stop) rewrite exactly the same rows,
-so nothing is lost or repeated; the stream's checkpoint records which
-batches are done. The union of all partitions equals cleaning the whole
-export at once.
+2. keeping the first valid row per order id inside the batch, and
+3. overwriting the batch's own partition with these rows and their export
+   positions.
+
+Of the rows that several batches hold for an order, readers take the one with
+the smallest export position. So batches may arrive in any order (Spark streams
+files by time stamp, not by name), an earlier row replaces a later one, and no
+merge reads what earlier batches stored. A batch replayed after a stop rewrites
+exactly the same rows, so nothing is lost or repeated. The result equals cleaning
+the whole export at once.
 """
 
 from __future__ import annotations
@@ -28,29 +29,31 @@ from marketlake.sources.raw import export_order, null_read_tokens, raw_schema, r
 BATCH = "batch_id"
 
 
+def check_stored(spark: SparkSession, path: str) -> None:
+    """Raises an error if a table is stored at ``path`` that cannot be read or lacks export positions."""
+    stored = read_if_stored(spark, path)
+    if stored is not None and schemas.ORDER_COLUMN not in stored.columns:
+        raise ValueError(f"{path}: stored rows have no export position; merge the export anew into an empty folder")
+
+
 def merge_orders_batch(spark: SparkSession, raw_batch: DataFrame, customers: DataFrame, target: str,
                        batch_id: int) -> int:
     """Merge one batch of raw orders into the clean orders folder ``target``.
 
     ``raw_batch`` has the raw order columns and the export order column.
-    Returns the number of order rows the batch added.
+    Returns the number of orders in the batch.
     """
+    check_stored(spark, target)
     df = keep_referenced(cleaning.prepare_orders(raw_batch), "customer_id", customers, "customer_id")
-    df = keep_first(df, ["order_id"])
-    stored = read_if_stored(spark, target)
-    if stored is not None:
-        # Of the stored history only the keys of this batch are kept for the comparison.
-        earlier = stored.filter(F.col(BATCH) < batch_id).select("order_id")
-        df = df.join(earlier.join(df.select("order_id"), "order_id", "left_semi"), "order_id", "left_anti")
-    out = cleaning.finish_orders(df)
     path = f"{target.rstrip('/')}/{BATCH}={batch_id}"
-    out.write.mode("overwrite").parquet(path)
+    cleaning.finish_orders(keep_first(df, ["order_id"]), keep=(schemas.ORDER_COLUMN,)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).count()
 
 
 def read_clean_orders(spark: SparkSession, target: str) -> DataFrame:
-    """The merged clean orders table (all batches)."""
-    return spark.read.parquet(target).select(*[f.name for f in schemas.CLEAN_SCHEMAS["orders"].fields])
+    """The merged clean orders table: of each order, the row that comes first in the export."""
+    merged = keep_first(spark.read.parquet(target), ["order_id"])
+    return merged.select(*[f.name for f in schemas.CLEAN_SCHEMAS["orders"].fields])
 
 
 def raw_order_stream(spark: SparkSession, source: str, files_per_batch: int = 1,

@@ -1,13 +1,13 @@
 """Monthly revenue kept current while raw order items arrive as a stream.
 
 Each micro-batch is cleaned like the batch item job against static cleaned
-orders, products and sellers. The first row of an (order, item number) key
-decides for the key, even when it is invalid, so every batch records the
-keys it has decided (in its own ``keys/batch_id=<n>`` partition) and skips
-keys decided by earlier batches. Its accepted items are rolled up into
-monthly partial sums (``monthly/batch_id=<n>``). Both partitions are
-overwritten when a batch is replayed after a stop, so nothing is counted
-twice, and the current monthly revenue is the sum of the partial sums.
+orders, products and sellers. The first row of an (order, item number) key in
+export order decides for the key, even when it is invalid. So every batch stores
+its own first row of each key (``batch_id=<n>``) with export position, purchase
+month and value, the value being null when the row is invalid. Readers let the
+smallest position decide, which makes the result independent of the order in
+which files arrive. A batch replayed after a stop overwrites its own partition,
+so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -18,36 +18,27 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.operators.rows import keep_first
 from marketlake.plans import cleaning
-from marketlake.sources.raw import export_order, null_read_tokens, raw_schema, read_if_stored
+from marketlake.sources.raw import export_order, null_read_tokens, raw_schema
+from marketlake.streaming.orders import BATCH, check_stored
 
-BATCH = "batch_id"
 KEYS = ["order_id", "order_item_id"]
 
 
 def merge_items_batch(spark: SparkSession, raw_batch: DataFrame, orders: DataFrame, products: DataFrame,
                       sellers: DataFrame, target: str, batch_id: int) -> None:
-    """Clean one batch of raw items and store its decided keys and monthly sums."""
-    base = target.rstrip("/")
-    df = keep_first(cleaning.prepare_order_items(raw_batch, orders, products, sellers), KEYS)
-    decided = read_if_stored(spark, f"{base}/keys")
-    if decided is not None:
-        decided = decided.filter(F.col(BATCH) < batch_id)
-        # Keys compare null-safely: a null item number equals a null one.
-        d = decided.select(*[F.col(k).alias(f"_d_{k}") for k in KEYS])
-        df = df.join(d, [df[k].eqNullSafe(d[f"_d_{k}"]) for k in KEYS], "left_anti")
-    df.select(*KEYS).write.mode("overwrite").parquet(f"{base}/keys/{BATCH}={batch_id}")
-    items = cleaning.finish_order_items(df)
-    dated = items.join(orders.select("order_id", "order_purchase_timestamp"), "order_id", "inner")
-    monthly = (dated.filter(F.col("order_purchase_timestamp").isNotNull())
-               .groupBy(F.date_format("order_purchase_timestamp", "yyyy-MM").alias("year_month"))
-               .agg(F.sum(F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0))).alias("revenue")))
-    monthly.write.mode("overwrite").parquet(f"{base}/monthly/{BATCH}={batch_id}")
+    """Clean one batch of raw items and store what its first row of each key is worth."""
+    check_stored(spark, target)
+    items = keep_first(cleaning.prepare_order_items(raw_batch, orders, products, sellers), KEYS).withColumns(cleaning.item_money())
+    dated = items.join(orders.select("order_id", "order_purchase_timestamp"), "order_id")
+    value = F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0))
+    (dated.select(*KEYS, schemas.ORDER_COLUMN, F.date_format("order_purchase_timestamp", "yyyy-MM").alias("year_month"), value.alias("value"))
+     .write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={batch_id}"))
 
 
 def current_monthly_revenue(spark: SparkSession, target: str) -> DataFrame:
     """Monthly revenue so far: (year_month, total_revenue), ascending."""
-    return (spark.read.parquet(f"{target.rstrip('/')}/monthly").groupBy("year_month")
-            .agg(F.sum("revenue").cast("decimal(28,2)").alias("total_revenue")).orderBy("year_month"))
+    decided = keep_first(spark.read.parquet(target), KEYS).where("year_month IS NOT NULL AND value IS NOT NULL")
+    return decided.groupBy("year_month").agg(F.sum("value").cast("decimal(28,2)").alias("total_revenue")).orderBy("year_month")
 
 
 def raw_item_stream(spark: SparkSession, source: str, files_per_batch: int = 1, glob: str | None = None):
