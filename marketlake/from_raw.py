@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import approx, cleaning, insights, integrity, metrics, model, profiling, warehouse
+from marketlake.plans import approx, buyers, cleaning, discovery, geography, insights, integrity, metrics, model, profiling, warehouse
 from marketlake.session import run_dir, stable_dir
 from marketlake.sources.raw import raw_path, read_raw_catalog
 from marketlake.streaming import orders as order_stream
@@ -520,3 +520,48 @@ def shipping_lanes(spark, base):
 
 def offending_rows(spark, base):
     return profiling.offending_rows(raw_tables(spark, base))
+
+
+def basket_pairs(spark, base):
+    s = star(spark, base)
+    return insights.basket_pairs(s["fact_order_items"], s["dim_product"])
+
+
+def seller_rank_changes(spark, base, start=None, end=None):
+    return insights.seller_rank_changes(fact_order_items(spark, base), start, end)
+
+
+def installment_mix(spark, base, band_edges=(50, 100, 200, 500)):
+    c = clean(spark, base)
+    return insights.installment_mix(c["payments"], c["orders"], star(spark, base)["fact_order_items"], band_edges)
+
+
+def price_outliers(spark, base, factor=1.5):
+    s = star(spark, base)
+    return insights.price_outliers(s["fact_order_items"], s["dim_product"], factor)
+
+
+def stored_distinct_counts(spark, base):
+    """Distinct buyers per date, read from daily summaries that are stored first."""
+    path = run_dir(spark, "daily-buyers")
+    buyers.store_daily_buyers(fact_order_items(spark, base), clean_customers(spark, base), path)
+    return buyers.buyers_by_date(spark, path)
+
+
+def key_discovery(spark, base):
+    return discovery.key_discovery(raw_tables(spark, base))
+
+
+def inclusion_discovery(spark, base):
+    return discovery.inclusion_discovery(raw_tables(spark, base))
+
+
+def city_spelling_repair(spark, base, max_distance=2):
+    """Customer and seller cities with the usual spelling in their state."""
+    customers, sellers = clean_customers(spark, base), clean_sellers(spark, base)
+    people = customers.select(F.col("customer_city").alias("city"), F.col("customer_state").alias("state")).union(sellers.select("seller_city", "seller_state"))
+    return geography.city_spelling_repair(people, dim_zip_codes(spark, base), max_distance)
+
+
+def nearest_sellers(spark, base, k=5):
+    return geography.nearest_sellers(clean_customers(spark, base), clean_sellers(spark, base), dim_zip_codes(spark, base), k)
