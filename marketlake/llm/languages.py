@@ -109,10 +109,20 @@ class Languages:
         return names, scores, kept_names
 
 
-def train(docs: DataFrame, most: int = 1000) -> Languages:
-    """Learns from at most `most` texts of each language (doc_id, text, lang), chosen by hash. Null texts and languages are left out."""
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= most)
+def train(docs: DataFrame, most: int = 1000, most_bytes: int = 16 << 20) -> Languages:
+    """Learns from at most `most` texts of each language (doc_id, text, lang), in an order given by hash.
+
+    No further text is taken once a language has `most_bytes`. Null texts and languages are left out.
+    """
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.octet_length("text").alias("size"), F.xxhash64("doc_id").alias("order"))
+    # one language may hold most documents: only those whose hashes start low enough for the sample are ranked
+    known = known.withColumn("start", F.shiftright("order", 52))
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    starts = known.groupBy("lang", "start").count().withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most)
+    low = known.join(F.broadcast(starts.groupBy("lang").agg(F.max("start").alias("last"))), "lang").where("start <= last")
+    order = Window.partitionBy("lang").orderBy("order", "doc_id")
+    chosen = low.withColumns({"rank": F.row_number().over(order), "bytes": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")})
+    chosen = chosen.where((F.col("rank") <= most) & (F.col("bytes") < most_bytes)).select("doc_id", "lang")
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text").toPandas()
     return Languages({name: own["text"].tolist() for name, own in rows.groupby("lang")})
 

@@ -51,8 +51,7 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
-    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
-    return vector_copies.near_copies(rows, whole_vectors(rows), cosine=0.95)
+    return vector_copies.near_copies(spark.read.parquet(f"{folder}/embeddings.parquet"), cosine=0.95)
 
 
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:

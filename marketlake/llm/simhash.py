@@ -81,10 +81,12 @@ def first_of_each(docs: DataFrame, length: int = 3, bits: int = 3) -> DataFrame:
 
     Texts without words form a group like any others. Rows may be repeated or share a doc_id.
     """
-    rows = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    prints = fingerprints(rows, length, "_row")
+    row = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    keyed = docs.select("doc_id", "text", row.alias("_row"))
+    prints = fingerprints(keyed, length, "_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "_row"))
     distinct = stored(prints.groupBy(F.col("fingerprint").alias("f")).agg(first.alias("first")))
     kept = _grouped(distinct, bits).groupBy("group").agg(F.min("first").alias("first")).select("first._row")
     # rows that agree in doc_id and text have the same key: one of them stays
-    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("doc.*")

@@ -5,7 +5,11 @@ pairs of centroids form a grid of cells; every vector is filed under its cell. A
 vector looks for neighbours in cells by ascending sum of its two distances to the
 cell's centroids. How far it must go for the target recall is measured in advance,
 on vectors turned away from sampled ones by exactly the largest angle that still
-counts as a copy. All vectors met are verified by their cosine.
+counts as a copy. Of two vectors in different cells, the one in the lower cell looks.
+
+Vectors travel as 16-bit codes with the length of what these leave out. That bounds
+the error of a cosine, so that the codes decide nearly all pairs; the few too close to
+the threshold are compared in full.
 """
 
 from __future__ import annotations
@@ -14,24 +18,36 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import components
 from marketlake.llm.storage import stored
-from marketlake.llm.vectors import matrix, unpacked
+from marketlake.llm.vectors import matrix
 
 #: Vectors on which codebooks are fitted and the search depth is measured.
 SAMPLE = 8192
-#: Vectors in one packed row.
-PACK = 1024
-PACKED = "cell int, pack int, {0}ids binary, {0}v binary, {0}n binary"
+#: Vectors that a task files at once. Those of one cell share a row.
+FILED = 1 << 14
+#: Vectors whose distances to all cells are computed at once.
+STEP = 1024
+PACKED = "cell int, {0}ids binary, {0}codes binary, {0}scales binary, {0}n binary, {0}own binary"
 
 
 def _unit(v: np.ndarray) -> np.ndarray:
+    """Vectors of length 1. The largest component is brought to 1 first, so that neither tiny nor huge ones lose their direction."""
+    v = v / np.abs(v).max(axis=1, keepdims=True)
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
+def coded(v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """16-bit codes of unit vectors, and for each vector the size of a code's unit and the length of what the codes leave out."""
+    unit = np.abs(v).max(axis=1) / 32767
+    codes = np.rint(v / unit[:, None]).astype("<i2")
+    return codes, np.stack([unit, np.linalg.norm(v - codes * unit[:, None], axis=1) + 1e-12], axis=1)
+
+
 def _squares(v: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.maximum(0, (v * v).sum(axis=1)[:, None] - 2 * v @ centroids.T + (centroids * centroids).sum(axis=1))
 
@@ -86,18 +102,6 @@ class Grid:
         return np.concatenate(rows), np.concatenate(cells)
 
 
-def _packs(keyed: DataFrame, prefix: str) -> DataFrame:
-    """Rows (cell, id, v, n) as packs of about PACK vectors of one cell. A large cell is dealt to many packs by hash."""
-    counts = keyed.groupBy("cell").agg(F.ceil(F.count("*") / PACK).cast("int").alias("packs"))
-    dealt = keyed.join(F.broadcast(counts), "cell").withColumn("pack", F.pmod(F.xxhash64("id"), F.col("packs")).cast("int"))
-
-    def pack(key: tuple, table: pa.Table) -> pa.Table:
-        columns = [np.asarray(table["id"]).astype("<i8"), np.frombuffer(b"".join(table["v"].to_pylist()), "<f8"), np.asarray(table["n"]).astype("<i8")]
-        return pa.table([pa.array([k.as_py()], pa.int32()) for k in key] + [pa.array([c.tobytes()]) for c in columns], names=["cell", "pack"] + [prefix + c for c in ("ids", "v", "n")])
-
-    return dealt.select("cell", "pack", "id", "v", "n").groupBy("cell", "pack").applyInArrow(pack, PACKED.format(prefix))
-
-
 def _tree(q: np.ndarray, v: np.ndarray) -> np.ndarray:
     """As few of the pairs as connect the same ids."""
     nodes, ends = np.unique(np.concatenate([q, v]), return_inverse=True)
@@ -113,63 +117,114 @@ def _tree(q: np.ndarray, v: np.ndarray) -> np.ndarray:
         label = least
 
 
-def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
-    """(id, n_links, component_id) for every vector (id, v) that has a link; zero vectors have none.
+def _filed(distinct: DataFrame, grid: Broadcast, visits: bool) -> DataFrame:
+    """The vectors (node, v, n) in packs by cell: by their own one, or by all they must visit from there on."""
+    prefix = "q_" if visits else ""
+    names = ["cell", *(prefix + c for c in ("ids", "codes", "scales", "n", "own"))]
+
+    def packs(ids: list, vectors: list, n: list) -> pa.RecordBatch:
+        ids, v, n = np.concatenate(ids), np.concatenate(vectors), np.concatenate(n)
+        own = grid.value.cells(v).astype(np.int32)
+        row, cell = np.arange(len(v)), own
+        if visits:
+            found = [(r + low, c) for low in range(0, len(v), STEP) for r, c in [grid.value.visits(v[low:low + STEP])]]
+            row, cell = (np.concatenate(x) for x in zip(*found))
+            onwards = cell > own[row]
+            row, cell = np.concatenate([np.arange(len(v)), row[onwards]]), np.concatenate([own, cell[onwards]])
+        codes, scales = coded(v)
+        order = np.argsort(cell, kind="stable")
+        groups = np.split(row[order], np.flatnonzero(np.diff(cell[order])) + 1)
+        columns = [[x[g].tobytes() for g in groups] for x in (ids, codes, scales, n, own)]
+        return pa.record_batch([pa.array(np.unique(cell).astype(np.int32)), *(pa.array(c, pa.binary()) for c in columns)], names=names)
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, n = [], [], []
+        for batch in batches:
+            if batch.num_rows:
+                ids.append(np.asarray(batch["node"])), vectors.append(_unit(matrix(batch["v"], batch.num_rows))), n.append(np.asarray(batch["n"]))
+            if sum(map(len, ids)) >= FILED:
+                yield packs(ids, vectors, n)
+                ids, vectors, n = [], [], []
+        if ids:
+            yield packs(ids, vectors, n)
 
-    n_links counts the other vectors with at least this cosine that the search met; component_id is the smallest id
-    reachable by links. Equal vectors are compared once, as one vector with a count.
-    """
-    spark = vectors.sparkSession
-    vectors = vectors.where(F.exists("v", lambda x: x != 0))
-    distinct = stored(vectors.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("n")))
+    return distinct.select("node", "v", "n").mapInArrow(rows, PACKED.format(prefix))
+
+
+def _compared(cosine: float):
+    """Links between packs of one cell: counts per vector, as few pairs as connect them, and pairs that codes cannot decide."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                q, v = ({c: np.frombuffer(row[p + c], kind) for c, kind in (("ids", "<i8"), ("codes", "<i2"), ("scales", "<f8"), ("n", "<i8"), ("own", "<i4"))} for p in ("q_", ""))
+                (a, qs), (b, vs) = ((x["codes"].reshape(len(x["ids"]), -1).astype(np.float64), x["scales"].reshape(-1, 2)) for x in (q, v))
+                product = (a * qs[:, :1]) @ (b * vs[:, :1]).T
+                error = 1.001 * (qs[:, 1:] + vs[:, 1])
+                other = q["ids"][:, None] != v["ids"]
+                near, doubtful = (product - error >= cosine) & other, (np.abs(product - cosine) < error) & other
+                # in its own cell a vector meets each other one twice, once from either side
+                away = q["own"] != row["cell"]
+                i, j = np.nonzero(near)
+                tree = _tree(q["ids"][i], v["ids"][j])
+                ids = [q["ids"], v["ids"], tree[:, 0]]
+                links = [near @ v["n"], near[away].T @ q["n"][away], np.zeros(len(tree), np.int64)]
+                i, j = np.nonzero(doubtful & (away[:, None] | (q["ids"][:, None] < v["ids"])))
+                ids, links = np.concatenate([*ids, q["ids"][i]]), np.concatenate([*links, np.full(len(i), -1)])
+                others = np.concatenate([np.full(len(q["ids"]) + len(v["ids"]), -1), tree[:, 1], v["ids"][j]])
+                some = (links != 0) | (others >= 0)
+                yield pa.record_batch([pa.array(x[some]) for x in (ids, links, others)], names=["node", "links", "other"])
+
+    return compare
+
+
+def _cosine(a: str, b: str) -> Column:
+    """The cosine of two arrays of doubles; each is brought to a largest component of 1 first."""
+    def scaled(v: str) -> Column:
+        return F.transform(v, lambda x: x / F.array_max(F.transform(v, F.abs)))
+
+    def dot(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, p: s + p)
+
+    return dot(scaled(a), scaled(b)) / F.sqrt(dot(scaled(a), scaled(a)) * dot(scaled(b), scaled(b)))
+
+
+def _classes(distinct: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """(v, n_links, component_id) of different vectors of one length (node, v, first, n); first is the smallest id, n the number of rows."""
+    spark = distinct.sparkSession
     total = distinct.count()
-    sample = [r.v for r in distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("v").collect()]
-    if not sample:
-        return spark.createDataFrame([], "id long, n_links long, component_id long")
+    sample = [r.v for r in distinct.orderBy(F.xxhash64("v")).limit(SAMPLE).select("v").collect()]
     # as many cells as the square root of the number of vectors, until codebooks would outgrow the sample
-    size = int(min(256, max(4, total ** 0.25)))
-    grid = spark.sparkContext.broadcast(Grid(_unit(np.array(sample)), size, cosine, recall))
-
-    def keyed(visits: bool):
-        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for low in range(0, batch.num_rows, PACK):
-                    part = batch.slice(low, PACK)
-                    v = _unit(matrix(part["v"], part.num_rows))
-                    row, cell = grid.value.visits(v) if visits else (np.arange(len(v)), grid.value.cells(v))
-                    for cut in range(0, len(row), 16384):
-                        own, data = row[cut:cut + 16384], pa.array([x.tobytes() for x in v])
-                        yield pa.record_batch([pa.array(cell[cut:cut + 16384].astype(np.int32)), part["id"].take(pa.array(own)), data.take(pa.array(own)), part["n"].take(pa.array(own))], names=["cell", "id", "v", "n"])
-        return distinct.mapInArrow(rows, "cell int, id long, v binary, n long")
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                q_ids, q, ids, v, n = (batch[c][i].as_py() for c in ("q_ids", "q_v", "ids", "v", "n"))
-                q_ids, ids, n = (np.frombuffer(x, "<i8") for x in (q_ids, ids, n))
-                near = (unpacked(q, len(q_ids)) @ unpacked(v, len(ids)).T >= cosine) & (q_ids[:, None] != ids)
-                a, b = np.nonzero(near)
-                tree = _tree(q_ids[a], ids[b])
-                links = near @ n
-                met = np.flatnonzero(links)
-                yield pa.record_batch([pa.array(np.concatenate([q_ids[met], tree[:, 0]])), pa.array(np.concatenate([links[met], np.zeros(len(tree), np.int64)])),
-                                       pa.array(np.concatenate([np.full(len(met), -1), tree[:, 1]]), mask=np.arange(len(met) + len(tree)) < len(met))], names=["id", "links", "other"])
-
-    pairs = _packs(keyed(True), "q_").drop("pack").join(_packs(keyed(False), "").drop("pack"), "cell")
-    found = stored(pairs.select("q_ids", "q_v", "ids", "v", "n").mapInArrow(verify, "id long, links long, other long"))
-    links = found.where("other is null").groupBy("id").agg(F.sum("links").alias("links"))
-    groups = components(found.where("other is not null").select("id", "other"))
-    classes = distinct.join(links, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    return vectors.join(classes, "v").where("n_links > 0").select("id", "n_links", "component_id")
-
-
-def near_copies(rows: DataFrame, vectors: DataFrame, key: str = "vec_id", cosine: float = 0.95) -> DataFrame:
+    grid = spark.sparkContext.broadcast(Grid(_unit(np.array(sample)), int(min(256, max(4, total ** 0.25))), cosine, recall))
+    met = _filed(distinct, grid, True).join(_filed(distinct, grid, False), "cell")
+    found = stored(met.mapInArrow(_compared(cosine), "node long, links long, other long"))
+    doubtful = found.where("links = -1").select("node", "other")
+    ends = [distinct.select(F.col("node").alias(x), F.col("v").alias(f"v_{x}"), F.col("n").alias(f"n_{x}")) for x in ("node", "other")]
+    checked = stored(doubtful.join(ends[0], "node").join(ends[1], "other").where(_cosine("v_node", "v_other") >= cosine).select("node", "other", "n_node", "n_other"))
+    links = found.where("links > 0").select("node", "links").union(checked.select("node", "n_other")).union(checked.select("other", "n_node"))
+    links = links.groupBy("node").agg(F.sum("links").alias("links"))
+    groups = components(found.where("links = 0").select("node", "other").union(checked.select("node", "other"))).withColumnRenamed("node", "member")
+    classes = distinct.join(links, "node", "left").join(groups, F.col("node") == F.col("member"), "left").withColumn("component", F.coalesce("component", "node"))
+    firsts = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    return classes.join(firsts, "component").select("v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), "component_id")
+
+
+def near_copies(rows: DataFrame, key: str = "vec_id", column: str = "embedding", cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
     """One row per row of `rows`: its id, n_links, component_id and kept (it is the smallest id of its component).
 
-    vectors holds the comparable ones among them (id, v); all others have no links and are their own component.
+    n_links counts the other rows whose vector has at least this cosine and that the search met; component_id is the
+    smallest id reachable by links. Equal vectors are compared once, as one vector with a count. Rows without id, and vectors
+    that are null, empty, zero or hold null, infinite or NaN components have no links. Vectors of different lengths have
+    none with each other: each length is searched for itself. A repeated row counts as another vector.
     """
-    linked = linked_vectors(vectors, cosine)
-    found = rows.select(F.col(key).cast("long").alias(key)).join(linked, F.col(key) == F.col("id"), "left")
+    v, spark = F.col("v"), rows.sparkSession
+    comparable = F.col(key).isNotNull() & v.isNotNull() & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
+    given = rows.select(F.col(key).cast("long").alias(key), F.col(column).cast("array<double>").alias("v")).withColumn("v", F.when(comparable, v))
+    distinct = given.where("v IS NOT NULL").groupBy("v").agg(F.min(key).alias("first"), F.count("*").alias("n"))
+    distinct = stored(distinct.withColumns({"node": F.monotonically_increasing_id(), "length": F.size("v")}))
+    classes = spark.createDataFrame([], "v array<double>, n_links long, component_id long")
+    for length, _ in sorted(distinct.groupBy("length").count().collect()):
+        classes = classes.union(_classes(distinct.where(F.col("length") == length).drop("length"), cosine, recall))
+    found = given.join(classes, "v", "left")
     component = F.coalesce("component_id", key)
     return found.select(key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col(key), F.lit(True)).alias("kept"))

@@ -9,7 +9,6 @@ from xxhash import xxh64_intdigest
 from marketlake.llm import passages, simhash, vector_copies
 from marketlake.llm.components import components
 from marketlake.llm.inner_products import top_products
-from marketlake.llm.vectors import whole_vectors
 
 
 def groups(n, linked):
@@ -59,7 +58,8 @@ def test_simhash_groups(spark, odd_docs):
 def test_one_document_of_each_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, a), (None, "alone here"), (None, "alone here"), (8, " "), (9, None), (10, "")]
-    kept = simhash.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = simhash.first_of_each(spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, _row string")).collect()
+    assert {r._row for r in kept} == {"own"}  # a column of the same name as the operator's own stays
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (3, b), (3, c), (None, "alone here"), (8, " ")])
 
 
@@ -132,13 +132,34 @@ def test_linked_vectors(vector_rows):
     near = unit @ unit.T >= 0.95
     np.fill_diagonal(near, False)
     label = groups(len(v), lambda a, b: near[a, b])
-    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_copies.near_copies(rows, whole_vectors(rows), cosine=0.95).collect()}
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vector_copies.near_copies(rows, cosine=0.95).collect()}
     assert len(got) == rows.count() and all(got[i] == (0, i, True) for i in range(400, 406))
     found, wanted = sum(got[i][0] for i in range(400)), int(near.sum())
     assert wanted * 0.99 <= found <= wanted
     assert [got[i][1] for i in range(400)] == label
     empty = rows.limit(0)
-    assert vector_copies.near_copies(empty, whole_vectors(empty)).count() == 0
+    assert vector_copies.near_copies(empty).count() == 0
+
+
+def test_vectors_of_every_size_and_length(spark):
+    """Made-up vectors: tiny, huge, of a rarer length, and repeated rows."""
+    v = np.random.default_rng(2).standard_normal((30, 6))
+    rows = [(i, x.tolist()) for i, x in enumerate(v)]
+    rows += [(100, (v[3] * 1e-200).tolist()), (101, (v[3] * 1e200).tolist()), (102, (v[3] * 5).tolist()), (103, (v[4] * 1e-310).tolist())]
+    rows += [(110, [1.0, 2.0]), (111, [2.0, 4.0]), (112, [-1.0, 2.0]), (113, [1.0]), (5, rows[5][1]), (5, rows[5][1]), (None, rows[6][1]), (120, [5e-324] * 6), (121, [1.7e308] * 6)]
+    got = Counter(map(tuple, vector_copies.near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()))
+    wanted = Counter({(i, 0, i, True): 1 for i in range(30) if i not in (3, 4, 5)})
+    wanted += Counter([(3, 3, 3, True), *((i, 3, 3, False) for i in (100, 101, 102)), (4, 1, 4, True), (103, 1, 4, False), (110, 1, 110, True), (111, 1, 110, False),
+                       (112, 0, 112, True), (113, 0, 113, True), (None, 0, None, True), (120, 1, 120, True), (121, 1, 120, False)])
+    wanted += Counter({(5, 2, 5, True): 3})
+    assert got == wanted
+
+
+def test_codes_bound_the_error_of_a_cosine():
+    v = vector_copies._unit(np.random.default_rng(3).standard_normal((200, 16)) ** 3)
+    codes, scales = vector_copies.coded(v)
+    back = codes * scales[:, :1]
+    assert (np.abs(back @ back.T - v @ v.T) <= 1.001 * (scales[:, 1:] + scales[:, 1])).all() and scales[:, 1].max() < 1e-4
 
 
 def test_top_products_with_ties(spark):

@@ -49,6 +49,14 @@ def test_toxicity_without_labels(spark, corpus):
     assert {r.score for r in toxicity.score_texts(docs.limit(3), scorer).collect()} == {0.5}
 
 
+def test_language_samples_are_bounded(spark, corpus):
+    docs, _ = corpus
+    for options in ({"most": 20}, {"most": 1000, "most_bytes": 3000}):
+        model = languages.train(docs.unionByName(docs.where("lang = 'xa'")), **options)
+        found = {r.doc_id: r.language for r in languages.main_languages(docs, model).collect()}
+        assert model.names == ["xa", "xb", "xc"] and np.mean([found[r.doc_id] == r.lang for r in docs.collect()]) > 0.95
+
+
 def test_languages_of_held_out_and_mixed_texts(spark, corpus, odd_docs):
     docs, _ = corpus
     model = languages.train(docs.where("doc_id < 300"))
