@@ -8,12 +8,14 @@ one job. Everything is lazy until the caller acts on the result.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.plans import approx, buyers, cleaning, discovery, geography, insights, integrity, metrics, model, profiling, warehouse
-from marketlake.session import run_dir, stable_dir
+from marketlake.session import remove_run_dir, run_dir, stable_dir
 from marketlake.sources.raw import raw_path, read_raw_catalog
 from marketlake.streaming import orders as order_stream
 from marketlake.streaming import revenue as revenue_stream
@@ -283,20 +285,31 @@ def approx_price_quartiles(spark, base):
 
 # ---- integrity -----------------------------------------------------------------
 
-def check_not_null(spark, base):
-    return integrity.check_not_null(stored_clean(spark, base))
+# These jobs take ``stored``, a folder written by ``clean_all``, to check its tables.
+# Without it they clean the raw extracts first, and leave only their result.
+
+def _checked(spark, base, job, tables=schemas.TABLE_ORDER, stored=None) -> DataFrame:
+    with clean_run(spark, base, tables, stored) as tables:
+        path = run_dir(spark, "check")
+        found = job(tables)
+        found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
 
+def check_not_null(spark, base, stored=None):
+    return _checked(spark, base, integrity.check_not_null, stored=stored)
 
-def check_primary_keys(spark, base):
-    return integrity.check_primary_keys(stored_clean(spark, base, tuple(schemas.PRIMARY_KEYS)))
 
+def check_primary_keys(spark, base, stored=None):
+    return _checked(spark, base, integrity.check_primary_keys, tuple(schemas.PRIMARY_KEYS), stored)
 
-def check_foreign_keys(spark, base):
-    return integrity.check_foreign_keys(stored_clean(spark, base, tuple(schemas.PRIMARY_KEYS)))
 
+def check_foreign_keys(spark, base, stored=None):
+    return _checked(spark, base, integrity.check_foreign_keys, tuple(schemas.PRIMARY_KEYS), stored)
 
-def integrity_report(spark, base):
-    return integrity.integrity_report(stored_clean(spark, base))
+
+def integrity_report(spark, base, stored=None):
+    return _checked(spark, base, integrity.integrity_report, stored=stored)
 
 
 # ---- raw profiles --------------------------------------------------------------
@@ -433,28 +446,48 @@ def stored_clean(spark, base, tables=schemas.TABLE_ORDER) -> dict:
     return warehouse.read_clean_tables(spark, folder, tables)
 
 
+@contextmanager
+def clean_run(spark, base, tables=schemas.TABLE_ORDER, stored=None):
+    """Clean tables for one job, which must be finished when the block ends: then they are removed again.
+
+    With ``stored``, a folder written by ``clean_all``, its tables are used and stay.
+    """
+    if stored is not None:
+        yield warehouse.read_clean_tables(spark, stored, tables)
+        return
+    folder = run_dir(spark, "clean-run")
+    try:
+        warehouse.clean_all(spark, base, folder, tables=tables)
+        yield warehouse.read_clean_tables(spark, folder, tables)
+    finally:
+        remove_run_dir(spark, folder)
+
+
 def clean_all(spark, base):
     """Write the nine clean tables under the shared folder; (table_name, rows)."""
     return warehouse.clean_all(spark, base, stable_dir(spark, "clean", base))
 
 
-def cleaning_audit(spark, base):
-    return warehouse.cleaning_audit(raw_tables(spark, base), stored_clean(spark, base))
+def cleaning_audit(spark, base, stored=None):
+    return _checked(spark, base, lambda clean: warehouse.cleaning_audit(raw_tables(spark, base), clean), stored=stored)
 
 
 def export_clean_csv(spark, base):
-    return warehouse.export_clean_csv(spark, stored_clean(spark, base), stable_dir(spark, "export", base))
+    with clean_run(spark, base) as clean:
+        return warehouse.export_clean_csv(spark, clean, stable_dir(spark, "export", base))
 
 
 def refresh_clean_tables(spark, base):
     export = stable_dir(spark, "export", base)
-    warehouse.export_clean_csv(spark, stored_clean(spark, base), export)
+    with clean_run(spark, base) as clean:
+        warehouse.export_clean_csv(spark, clean, export)
     return warehouse.refresh_clean_tables(spark, export, stable_dir(spark, "published", base))
 
 
 def publish_warehouse(spark, base):
     """Publish all rows that keep the rules, set the others aside and store the star schema."""
-    return warehouse.publish_warehouse(spark, stored_clean(spark, base), stable_dir(spark, "warehouse", base))
+    with clean_run(spark, base) as clean:
+        return warehouse.publish_warehouse(spark, clean, stable_dir(spark, "warehouse", base))
 
 
 def build_star_schema(spark, base):
@@ -470,17 +503,17 @@ def nightly_refresh(spark, base):
 def stream_clean_orders(spark, base):
     """Clean the raw orders as a file stream over the extract itself, then read the clean table."""
     work = run_dir(spark, "stream-orders")
-    customers = stored_clean(spark, base, ("customers",))["customers"]
-    order_stream.stream_clean_orders(spark, f"{raw_path(base, 'orders')}*", customers, f"{work}/orders", f"{work}/checkpoint").awaitTermination()
+    with clean_run(spark, base, ("customers",)) as clean:
+        order_stream.stream_clean_orders(spark, f"{raw_path(base, 'orders')}*", clean["customers"], f"{work}/orders", f"{work}/checkpoint").awaitTermination()
     return order_stream.read_clean_orders(spark, f"{work}/orders")
 
 
 def stream_monthly_revenue(spark, base):
     """Monthly revenue from the raw items as a file stream over the extract itself."""
     work = run_dir(spark, "stream-revenue")
-    parents = stored_clean(spark, base, ("orders", "products", "sellers"))
-    revenue_stream.stream_monthly_revenue(spark, f"{raw_path(base, 'order_items')}*", parents["orders"], parents["products"], parents["sellers"],
-                                   f"{work}/revenue", f"{work}/checkpoint").awaitTermination()
+    with clean_run(spark, base, ("orders", "products", "sellers")) as clean:
+        revenue_stream.stream_monthly_revenue(spark, f"{raw_path(base, 'order_items')}*", clean["orders"], clean["products"], clean["sellers"],
+                                              f"{work}/revenue", f"{work}/checkpoint").awaitTermination()
     return revenue_stream.current_monthly_revenue(spark, f"{work}/revenue")
 
 

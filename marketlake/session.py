@@ -46,6 +46,12 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_dir`` named in the same run of a job. Only the job that made it may call this."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def stable_dir(spark: SparkSession, name: str, key: str) -> str:
     """A folder under the shared folder that is the same for the same ``key``.
 

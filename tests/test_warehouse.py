@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+import bruteforce as bf
 from marketlake import from_raw, schemas
 from marketlake.plans import integrity, warehouse
 from marketlake.streaming import orders as order_stream
@@ -149,6 +150,37 @@ def test_audit_adds_up(spark, base):
         "rows_in", "rows_out", "orphans_order_id", "orphans_product_id", "orphans_seller_id"}
 
 
+def test_audit_counts_every_orphan(spark, base):
+    clean, norm = bf.clean_all(base), bf.norm
+    ids = {t: set(clean[t][c]) for t, c in (("customers", "customer_id"), ("orders", "order_id"), ("products", "product_id"), ("sellers", "seller_id"))}
+    checks = {"orders": (("order_id",), (("customer_id", "customers"),)), "payments": (("order_id",), (("order_id", "orders"),)),
+              "reviews": (("order_id", "review_id"), (("order_id", "orders"),)),
+              "order_items": (("order_id", "product_id"), (("order_id", "orders"), ("product_id", "products"), ("seller_id", "sellers")))}
+    wanted = {}
+    for table, (required, parents) in checks.items():
+        rows = bf.drop_empty(bf.read(base, table)).drop(columns="_pos").drop_duplicates()
+        wanted |= {(table, f"orphans_{c}"): 0 for c, _ in parents}
+        for row in rows.to_dict("records"):
+            if all(norm(row[c]) is not None for c in required):
+                missing = [c for c, parent in parents if norm(row[c]) not in ids[parent]]
+                if missing:
+                    wanted[table, f"orphans_{missing[0]}"] += 1
+    got = {(r.table_name, r.measure): r.rows for r in from_raw.cleaning_audit(spark, base).collect()}
+    assert {k: n for k, n in got.items() if k[1].startswith("orphans")} == wanted
+    assert wanted["order_items", "orphans_seller_id"] > 0
+    for table in schemas.TABLE_ORDER:
+        assert (got[table, "rows_in"], got[table, "rows_out"]) == (len(bf.read(base, table)), len(clean[table]))
+
+
+def test_checks_leave_only_their_result(spark, base, written):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    found = {name: _rows(getattr(from_raw, name)(spark, base)) for name in ("check_not_null", "check_primary_keys", "check_foreign_keys", "integrity_report")}
+    assert {d.split("-")[0] for d in set(os.listdir(shared)) - before} == {"check"}
+    assert found == {name: _rows(getattr(from_raw, name)(spark, base, stored=written[0])) for name in found}
+    assert os.path.isdir(written[0])
+
+
 def test_star_schema_views(spark, base):
     objects = {r.object_name: r.rows for r in from_raw.build_star_schema(spark, base).collect()}
     assert len(objects) == 8
