@@ -45,15 +45,15 @@ def _agreements(rows: DataFrame, keys: list[frozenset[int]]) -> dict[frozenset[i
     shuffle. There are at most as many agreements as sets of columns.
     """
     columns = rows.columns
-    parts = []
-    for number, key in enumerate(keys):
-        ends = rows.groupBy(*[columns[i] for i in sorted(key)]).agg(F.min(F.struct(*columns)).alias("low"), F.max(F.struct(*columns)).alias("high"))
-        same = [F.when(F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}")), F.lit(i)) for i, c in enumerate(columns)]
-        agreed = ends.select(F.lit(number).alias("key"), F.array_compact(F.array(*same)).alias("columns"))
-        parts.append(agreed.where(F.size("columns") < len(columns)).distinct())
+    # one bit for each column that is left out, the first column's being the highest
+    number = {sum(1 << (len(columns) - 1 - i) for i in range(len(columns)) if i not in key): key for key in keys}
+    ends = rows.groupingSets([[columns[i] for i in sorted(key)] for key in keys], *columns).agg(
+        F.grouping_id().alias("number"), F.min(F.struct(*columns)).alias("low"), F.max(F.struct(*columns)).alias("high"))
+    same = [F.when(F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}")), F.lit(i)) for i, c in enumerate(columns)]
+    agreed = ends.select("number", F.array_compact(F.array(*same)).alias("columns")).where(F.size("columns") < len(columns)).distinct()
     found: dict = {}
-    for number, agreed in reduce(DataFrame.union, parts).collect():
-        found.setdefault(keys[number], set()).add(frozenset(agreed))
+    for left_out, agreement in agreed.collect():
+        found.setdefault(number[left_out], set()).add(frozenset(agreement))
     return found
 
 
