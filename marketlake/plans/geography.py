@@ -55,10 +55,11 @@ def nearest_sellers(customers: DataFrame, sellers: DataFrame, zip_codes: DataFra
     same distance are ordered by id, so of each seller prefix only the first k can matter. Prefixes without a place are left out.
     """
     spark = customers.sparkSession
-    places = zip_codes.where("avg_lat IS NOT NULL AND avg_lng IS NOT NULL").select(F.col("zip_code_prefix"), F.col("avg_lat").alias("lat"), F.col("avg_lng").alias("lng"))
+    path = run_dir(spark, "nearest-sellers")
+    zip_codes.where("avg_lat IS NOT NULL AND avg_lng IS NOT NULL").select("zip_code_prefix", F.col("avg_lat").alias("lat"), F.col("avg_lng").alias("lng")).write.parquet(f"{path}/places")
+    places = spark.read.parquet(f"{path}/places")
     rank = F.row_number().over(Window.partitionBy("seller_zip_code_prefix").orderBy("seller_id"))
     first = sellers.where("seller_id IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= k)
-    path = run_dir(spark, "nearest-sellers")
     first.join(places, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).select("seller_id", "lat", "lng").write.parquet(f"{path}/sellers")
     customers.select(F.col("customer_zip_code_prefix").alias("zip_code_prefix")).distinct().join(places, "zip_code_prefix").write.parquet(f"{path}/open-0")
     placed = spark.read.parquet(f"{path}/sellers")
