@@ -598,3 +598,7 @@ def city_spelling_repair(spark, base, max_distance=2):
 
 def nearest_sellers(spark, base, k=5):
     return geography.nearest_sellers(clean_customers(spark, base), clean_sellers(spark, base), dim_zip_codes(spark, base), k)
+
+
+def review_phrases(spark, base):
+    return insights.review_phrases(clean_reviews(spark, base))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 import tempfile
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -283,3 +284,18 @@ def test_price_outliers(spark, case):
     got = from_raw.price_outliers(spark, base).collect()
     assert {(r.order_id, r.order_item_id, r.category) for r in got} == wanted and len(got) == len(wanted)
     assert all(np.allclose((r.lower_bound, r.upper_bound), bounds[r.category]) for r in got)
+
+
+def test_review_phrases(spark, case):
+    base, clean, _ = case
+    scores = defaultdict(list)
+    for r in clean["reviews"].itertuples():
+        found = set()
+        for text in (_some(r.review_comment_title), _some(r.review_comment_message)):
+            words = re.findall("[a-z0-9]+", (text or "").lower())
+            found |= {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+        for phrase in found:
+            scores[phrase].append(int(r.review_score))
+    got = {r.phrase: (r.reviews, r.mean_score) for r in from_raw.review_phrases(spark, base).collect()}
+    assert got.keys() == scores.keys()
+    assert all(n == len(scores[p]) and math.isclose(mean, sum(scores[p]) / n) for p, (n, mean) in got.items())
