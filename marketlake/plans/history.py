@@ -1,8 +1,8 @@
 """Versions of customers and sellers across dated exports, and the sales of each version.
 
-The history is a folder with two tables, each with a partition for every export:
-``open`` holds the versions that are valid after the export, ``closed`` those that it
-ended. An export is added from the open versions of the one before, and adding it
+The history is a folder with three tables, each with a partition for every export:
+``places`` holds what the export shows, ``open`` the versions that are valid after it,
+and ``closed`` those that it ended. An export is added from the open versions of the one before, and adding it
 again gives the same partitions.
 """
 
@@ -26,7 +26,8 @@ def places_of(customers: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def _versions(spark: SparkSession, path: str, kind: str) -> DataFrame:
     stored = read_if_stored(spark, f"{path}/{kind}")
-    return spark.createDataFrame([], f"{VERSION}, export date") if stored is None else stored
+    empty = [F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in f"{VERSION}, export date".split(", "))]
+    return spark.range(0).select(*empty) if stored is None else stored
 
 
 def add_export(spark: SparkSession, path: str, places: DataFrame, date: str) -> None:
@@ -35,7 +36,9 @@ def add_export(spark: SparkSession, path: str, places: DataFrame, date: str) ->
     A version ends when its id is missing or has another place (nulls are equal); a new or returning id and another place
     start one.
     """
-    today = F.lit(date).cast("date")
+    today, shown_today = F.lit(date).cast("date"), f"{path}/places/export={date}"
+    places.write.mode("overwrite").parquet(shown_today)
+    places = spark.read.parquet(shown_today)
     earlier = _versions(spark, path, "open").where(F.col("export") < today)
     last = earlier.agg(F.max("export")).first()[0]
     earlier = earlier.where(F.lit(last).cast("date") == F.col("export")).select("dimension", "id", F.col("valid_from"), F.struct(*PLACE).alias("old"))
@@ -60,10 +63,8 @@ def sales_by_version(versions: DataFrame, fact: DataFrame) -> DataFrame:
 
     Items are first counted per id and day, so that an id with many sales joins few rows.
     """
-    sold = None
-    for who in ("customer", "seller"):
-        part = fact.where("purchase_date IS NOT NULL").groupBy(F.lit(who).alias("dimension"), F.col(f"{who}_id").alias("id"), "purchase_date").agg(F.count("*").alias("n"))
-        sold = part if sold is None else sold.unionByName(part)
+    ids = F.array(*[F.struct(F.lit(who).alias("dimension"), F.col(f"{who}_id").alias("id")) for who in ("customer", "seller")])
+    sold = fact.where("purchase_date IS NOT NULL").select("purchase_date", F.inline(ids)).groupBy("dimension", "id", "purchase_date").agg(F.count("*").alias("n"))
     valid = (F.col("purchase_date") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("purchase_date") < F.col("valid_to")))
     items = versions.select("dimension", "id", "valid_from", "valid_to").join(sold, ["dimension", "id"]).where(valid)
     items = items.groupBy("dimension", "id", "valid_from").agg(F.sum("n").alias("items"))
