@@ -57,7 +57,7 @@ def near_copies_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth embedding, in steps of 1/1024 of a component."""
     vectors = whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
-    vectors = storage.stored(vectors.select("id", F.transform("v", lambda x: F.floor(1024 * x).cast("double")).alias("v")))
+    vectors = vectors.select("id", F.transform("v", lambda x: F.floor(1024 * x).cast("double")).alias("v"))
     return inner_products.top_products(vectors.where(F.col("id") % 100 == 0), vectors, k=10)
 
 

@@ -171,7 +171,24 @@ def test_top_products_with_ties(spark):
     for q in range(0, 300, 20):
         best = sorted((-int(v[q] @ v[i]), i) for i in range(300) if i != q)[:7]
         assert got[q] == [(k + 1, i, -s) for k, (s, i) in enumerate(best)]
+    twice = rows.union(rows.where("id < 40"))
+    assert {(r.query_id, r.rank): r.vec_id for r in top_products(twice.where("id % 20 = 0"), twice, k=7).collect()} == {
+        (q, rank): i for q, best in got.items() for rank, i, _ in best}
     assert top_products(rows.limit(0), rows.limit(0)).count() == 0
     assert top_products(rows.where("id = 0"), rows.where("id < 3"), k=7).count() == 2
 
 
+
+
+def test_top_products_of_long_and_short_vectors(spark):
+    """Lengths far apart end queries early; products beyond 2**53 stay exact."""
+    rng = np.random.default_rng(5)
+    v = (rng.integers(-9, 10, (1500, 5)) * 10.0 ** rng.integers(0, 8, (1500, 1))).astype(np.int64)
+    v[7] = 0
+    rows = spark.createDataFrame([(i, x.astype(float).tolist()) for i, x in enumerate(v)], "id long, v array<double>")
+    got = {}
+    for r in top_products(rows.where("id % 50 = 7"), rows, k=10).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+    scores = v @ v.T
+    for q in range(7, 1500, 50):
+        assert got[q] == [(i, s) for s, i in sorted((-int(scores[q, i]), i) for i in range(1500) if i != q)[:10] for s in [-s]]
