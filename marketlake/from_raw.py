@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.plans import approx, buyers, cleaning, discovery, geography, insights, integrity, metrics, model, profiling, warehouse
+from marketlake.plans import approx, buyers, cleaning, discovery, forecast, geography, insights, integrity, metrics, model, profiling, warehouse
 from marketlake.session import remove_run_dir, run_dir, stable_dir
 from marketlake.sources.raw import raw_path, read_raw_catalog
 from marketlake.streaming import orders as order_stream
@@ -602,3 +602,14 @@ def nearest_sellers(spark, base, k=5):
 
 def review_phrases(spark, base):
     return insights.review_phrases(clean_reviews(spark, base))
+
+
+def delivery_forecast(spark, base, cutoff="2018-05-01 00:00:00"):
+    """Delivery days predicted for orders bought from ``cutoff`` on, learned from those delivered before it."""
+    path = run_dir(spark, "delivery-forecast")
+    with clean_run(spark, base, ("customers", "sellers", "orders", "order_items")) as clean:
+        known = forecast.known_at_purchase(clean["orders"], clean["order_items"], clean["customers"], clean["sellers"])
+        known.write.parquet(f"{path}/orders")
+    known = spark.read.parquet(f"{path}/orders")
+    forecast.learn_delivery_times(known, cutoff, f"{path}/model")
+    return forecast.predict_delivery_times(known.where(F.col("order_purchase_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")), f"{path}/model")
