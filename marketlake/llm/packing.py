@@ -14,18 +14,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.storage import stored
+from marketlake.llm.storage import shared_folder, stored
 from marketlake.llm.tokens import piece_tokens
 from marketlake.llm.words import text_slices
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_bytes: int = 4) -> DataFrame:
-    """The ids of each document and an end id, cut into full windows and a rest.
+def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_bytes: int = 4, era: Column | None = None) -> DataFrame:
+    """The ids of each document and an end id, cut into full windows and a rest. With ``era``, pieces have its value (int) too.
 
     ids is little-endian and unsigned, with id_bytes bytes per id; two hold vocabularies of up to 65,536 entries. A null text is an empty one: its only id is the end id.
     """
@@ -44,11 +44,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_b
             # pieces stand one after another in ids, so their ends are all the offsets a binary column needs
             offsets = np.concatenate([[0], np.cumsum(length)]) * id_bytes
             data = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
-            yield pa.record_batch([part["doc_id"].take(pa.array(row)), pa.array(start), pa.array(length), pa.array(totals[row]), data.cast(pa.binary())],
-                                  names=["doc_id", "start", "length", "doc_tokens", "ids"])
+            columns = {"doc_id": part["doc_id"].take(pa.array(row)), "start": start, "length": length, "doc_tokens": totals[row], "ids": data.cast(pa.binary())}
+            if "era" in part.schema.names:
+                columns["era"] = part["era"].take(pa.array(row))
+            yield pa.RecordBatch.from_pydict(columns)
         pa.default_memory_pool().release_unused()  # the worker stays, beside the next stage's sorts
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
+    eras = [] if era is None else [era.cast("int").alias("era")]
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *eras).mapInArrow(pieces, PIECES + ", era int" * len(eras))
 
 
 def combinations(lengths: np.ndarray, window: int, most: int = 4000) -> np.ndarray:
@@ -156,3 +159,27 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     return ranked.withColumn("_place", place).select(
         *pieces.columns, (F.col("_place._sequence") + F.col("_rank") - F.col("_place._first")).alias("sequence_id"),
         F.col("_place._offset").alias("offset"))
+
+
+def pack_in_order(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_bytes: int = 4, eras: int = 8) -> DataFrame:
+    """Token pieces of documents in training order, with sequence_id and offset; sequences follow that order era by era.
+
+    The order is that of the Parquet files which hold ``docs``, as a sorted table is written. It is cut into ``eras``
+    runs of files, each packed by itself, and sequences are numbered through. Within an era their order is free, which
+    leaves room to fill windows. Documents that come from no numbered files are one era.
+    """
+    spark = docs.sparkSession
+    file = F.coalesce(F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long"), F.lit(0))
+    last = docs.select(file.alias("file")).agg(F.max("file")).first()[0] or 0
+    path = shared_folder(spark)
+    pieces = token_pieces(docs, tokenizer, window, end_id, id_bytes, F.floor(file * eras / (last + 1)))
+    pieces.write.partitionBy("era").option("compression", "zstd").parquet(f"{path}/pieces")
+    pieces = spark.read.schema(pieces.schema).parquet(f"{path}/pieces")
+    first, packed = 0, []
+    for era in range(eras):
+        packed.append(f"{path}/packed-{era}")
+        found = pack(pieces.where(F.col("era") == era).drop("era"), window)
+        found.withColumn("sequence_id", F.col("sequence_id") + first).write.option("compression", "zstd").parquet(packed[-1])
+        found = spark.read.schema(found.schema).parquet(packed[-1])
+        first = found.agg(F.coalesce(F.max("sequence_id") + 1, F.lit(first))).first()[0]
+    return spark.read.schema(found.schema).parquet(*packed)

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.llm import mixing, packing, passages, simhash, storage, toxicity
+from marketlake.llm import mixing, packing, passages, simhash, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces (doc_id, start, length, doc_tokens, ids) with their sequence of at most 2048 tokens and offset in it.
 
-    ids is little-endian unsigned 16-bit.
+    Sequences follow the training order in eight eras. ids is little-endian unsigned 16-bit.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(storage.stored(packing.token_pieces(docs, tokenizer, 2048, 1, id_bytes=2), compression="zstd"), 2048)
+    return packing.pack_in_order(docs, tokenizer, 2048, 1, id_bytes=2)
