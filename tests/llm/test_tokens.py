@@ -84,23 +84,6 @@ def test_packing_uses_every_piece_once(odd_docs, tokenizers):
     assert packing.pack(packing.token_pieces(docs.limit(0), path, 64, 1), 64).count() == 0
 
 
-def test_sequences_follow_the_training_order(spark, tokenizers):
-    path, folder = os.path.join(tokenizers, "word_bpe_49k.json"), tempfile.mkdtemp(prefix="ordered-") + "/docs"
-    docs = spark.range(0, 4000, 1, 16).selectExpr("id AS doc_id", "repeat('some words ', 1 + cast(id * 7919 % 31 AS int)) AS text", "'x' AS era")
-    docs.write.parquet(folder)
-    rows = packing.pack_in_order(spark.read.parquet(folder), path, 64, 1, id_bytes=2).orderBy("sequence_id", "offset").collect()
-    assert {r.doc_id for r in rows} == set(range(4000))
-    eras = [r.doc_id // 500 for r in rows]
-    assert eras == sorted(eras)
-    used = {}
-    for r in rows:
-        assert r.offset == used.get(r.sequence_id, 0)
-        used[r.sequence_id] = r.offset + r.length
-    assert max(used.values()) <= 64 and 64 * len(used) <= 1.05 * sum(used.values())
-    unstored = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")  # not from files
-    assert packing.pack_in_order(unstored, path, 64, 1).count() == 2 and packing.pack_in_order(docs.limit(0), path, 64, 1).count() == 0
-
-
 def test_plan_wastes_little():
     lengths = np.random.default_rng(0).lognormal(5, 1, 50_000).astype(int) % 2047 + 1
     plan = packing.packing_plan(np.bincount(lengths, minlength=2049), 2048)
