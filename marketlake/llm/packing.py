@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import stored
@@ -24,8 +24,8 @@ from marketlake.llm.words import text_slices
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_bytes: int = 4) -> DataFrame:
-    """The ids of each document and an end id, cut into full windows and a rest.
+def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_bytes: int = 4, era: Column | None = None) -> DataFrame:
+    """The ids of each document and an end id, cut into full windows and a rest. With `era`, pieces carry its value in a column of that name.
 
     ids is little-endian and unsigned, with id_bytes bytes per id; two hold vocabularies of up to 65,536 entries. A null text is an empty one: its only id is the end id.
     """
@@ -44,11 +44,26 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int, end_id: int, id_b
             # pieces stand one after another in ids, so their ends are all the offsets a binary column needs
             offsets = np.concatenate([[0], np.cumsum(length)]) * id_bytes
             data = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(ids)])
-            yield pa.record_batch([part["doc_id"].take(pa.array(row)), pa.array(start), pa.array(length), pa.array(totals[row]), data.cast(pa.binary())],
-                                  names=["doc_id", "start", "length", "doc_tokens", "ids"])
+            columns = {"doc_id": part["doc_id"].take(pa.array(row)), "start": start, "length": length, "doc_tokens": totals[row], "ids": data.cast(pa.binary())}
+            if "era" in part.schema.names:
+                columns["era"] = part["era"].take(pa.array(row))
+            yield pa.RecordBatch.from_pydict(columns)
         pa.default_memory_pool().release_unused()  # the worker stays, beside the next stage's sorts
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, PIECES)
+    eras = [] if era is None else [era.cast("int").alias("era")]
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *eras).mapInArrow(pieces, PIECES + ", era int" * len(eras))
+
+
+def eras_of(docs: DataFrame, eras: int) -> Column:
+    """The era of each row, from 0 to eras - 1: the rows in the order in which they were written, cut into about equal parts.
+
+    docs must be read from Parquet files, which a sorted table fills one after another.
+    """
+    place = docs.metadataColumn("_metadata")
+    file = F.coalesce(F.regexp_extract(place["file_name"], r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+    position = file * 2**32 + place["row_index"]
+    cuts = docs.select(F.percentile_approx(position, [i / eras for i in range(1, eras)], 1000)).first()[0] or []
+    return sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
 def combinations(lengths: np.ndarray, window: int, most: int = 4000) -> np.ndarray:
@@ -125,32 +140,39 @@ def packing_plan(histogram: np.ndarray, window: int) -> np.ndarray:
     return np.array(plan, np.int64).reshape(-1, 5)
 
 
-def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, window: int = 2048, era: str | None = None) -> DataFrame:
     """Adds sequence_id and offset to pieces of 1 to `window` tokens (columns doc_id, start, length; others are kept).
 
-    Pieces of one sequence follow each other without a gap from offset 0 and never exceed the window.
+    Pieces of one sequence follow each other without a gap from offset 0 and never exceed the window. `era` names a
+    column of small integers: pieces of different eras share no sequence, and sequences are numbered era by era. Within
+    an era the order is free, which leaves room to fill windows.
     Repeated rows are packed each. Reads its input twice, so pass a stored table. An empty input gives no rows.
     """
     spark = pieces.sparkSession
     shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # one length may hold a large part of all pieces: ranks are counted within (length, share)
-    keyed = pieces.withColumn("_share", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shares)).cast("int"))
-    counts = keyed.groupBy("length", "_share").count()
-    before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    # one length may hold a large part of all pieces: ranks are counted within (era, length, share)
+    keyed = pieces.withColumns({"_era": F.col(era) if era else F.lit(0), "_share": F.pmod(F.xxhash64("doc_id", "start"), F.lit(shares)).cast("int")})
+    keys = ["_era", "length", "_share"]
+    counts = keyed.groupBy(*keys).count()
+    before = Window.partitionBy("_era", "length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     counts = stored(counts.withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))))
-    histogram = np.zeros(window + 1, np.int64)
-    for length, n in counts.groupBy("length").agg(F.sum("count")).collect():  # at most `window` rows
-        histogram[length] = n
-    full, histogram[window] = int(histogram[window]), 0
-    plan = [(window, 0, full, 0, 0)] + [(a, b, c, d + full, e) for a, b, c, d, e in packing_plan(histogram, window).tolist()]
-    plan = spark.createDataFrame(plan, "length long, _first long, _repeats long, _sequence long, _offset long")
-    rank = F.row_number().over(Window.partitionBy("length", "_share").orderBy("doc_id", "start")) - 1
-    # the counts of (length, share) that each interval of ranks meets, so that a piece compares itself with these only
-    places = counts.join(F.broadcast(plan), "length").where(
+    histograms: dict[int, np.ndarray] = {}
+    for part, length, n in counts.groupBy("_era", "length").agg(F.sum("count")).collect():  # at most `window` rows an era
+        histograms.setdefault(part, np.zeros(window + 1, np.int64))[length] = n
+    plans, sequences = [np.zeros((0, 6), np.int64)], 0
+    for part, histogram in sorted(histograms.items()):
+        full, histogram[window] = int(histogram[window]), 0
+        plan = np.concatenate([[(window, 0, full, 0, 0)], packing_plan(histogram, window) + [0, 0, 0, full, 0]])
+        plans.append(np.insert(plan + [0, 0, 0, sequences, 0], 0, part, axis=1))
+        sequences += int((plan[:, 3] + plan[:, 2]).max())
+    plan = spark.createDataFrame(np.concatenate(plans).tolist(), "_era int, length long, _first long, _repeats long, _sequence long, _offset long")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "start")) - 1
+    # the counts of each key that an interval of ranks meets, so that a piece compares itself with these only
+    places = counts.join(F.broadcast(plan), ["_era", "length"]).where(
         (F.col("_first") < F.col("_before") + F.col("count")) & (F.col("_first") + F.col("_repeats") > F.col("_before")))
-    places = places.groupBy("length", "_share").agg(
+    places = places.groupBy(*keys).agg(
         F.first("_before").alias("_before"), F.sort_array(F.collect_list(F.struct("_first", "_sequence", "_offset"))).alias("_places"))
-    ranked = keyed.withColumn("_rank", rank).join(places, ["length", "_share"])
+    ranked = keyed.withColumn("_rank", rank).join(places, keys)
     ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before"))
     place = F.element_at(F.filter("_places", lambda p: p["_first"] <= F.col("_rank")), -1)
     return ranked.withColumn("_place", place).select(

@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token pieces (doc_id, start, length, doc_tokens, ids) with their sequence of at most 2048 tokens and offset in it.
 
-    ids is little-endian unsigned 16-bit.
+    ids is little-endian unsigned 16-bit. Sequences follow the training order, which docs has in its files, in eight eras.
     """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(storage.stored(packing.token_pieces(docs, tokenizer, 2048, 1, id_bytes=2), compression="zstd"), 2048)
+    pieces = packing.token_pieces(docs, tokenizer, 2048, 1, id_bytes=2, era=packing.eras_of(docs, 8))
+    return packing.pack(storage.stored(pieces, compression="zstd"), 2048, era="era").drop("era")

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from marketlake.llm import packing, token_files
+from marketlake.llm import packing, storage, token_files
 from marketlake.llm.token_counts import TokenCounter, count_tokens
 from marketlake.llm.tokens import PieceTokens
 
@@ -84,6 +84,26 @@ def test_packing_uses_every_piece_once(odd_docs, tokenizers):
     assert packing.pack(packing.token_pieces(docs.limit(0), path, 64, 1), 64).count() == 0
 
 
+def test_sequences_follow_the_order_of_the_files(spark, tokenizers):
+    path, folder = os.path.join(tokenizers, "word_bpe_49k.json"), tempfile.mkdtemp(prefix="ordered-") + "/docs"
+    docs = spark.range(0, 4000, 1, 3).selectExpr("id AS doc_id", "repeat('some words ', 1 + cast(id * 7919 % 31 AS int)) AS text", "'x' AS era")
+    docs.write.parquet(folder)
+    docs = spark.read.parquet(folder)
+    pieces = packing.token_pieces(docs, path, 64, 1, id_bytes=2, era=packing.eras_of(docs, 8))
+    rows = packing.pack(storage.stored(pieces), 64, era="era").orderBy("sequence_id", "offset").collect()
+    assert {r.doc_id for r in rows} == set(range(4000))
+    eras = [r.era for r in rows]
+    assert eras == sorted(eras) and set(eras) == set(range(8))
+    spans = [[r.doc_id for r in rows if r.era == e] for e in range(8)]
+    assert all(max(a) < min(b) for a, b in zip(spans, spans[1:]))  # documents stand in order of doc_id
+    assert all(450 < len(set(s)) < 550 for s in spans)
+    used = {}
+    for r in rows:
+        assert r.offset == used.get(r.sequence_id, 0)
+        used[r.sequence_id] = r.offset + r.length
+    assert set(used) == set(range(len(used))) and max(used.values()) <= 64 and 64 * len(used) <= 1.05 * sum(used.values())
+
+
 def test_plan_wastes_little():
     lengths = np.random.default_rng(0).lognormal(5, 1, 50_000).astype(int) % 2047 + 1
     plan = packing.packing_plan(np.bincount(lengths, minlength=2049), 2048)
