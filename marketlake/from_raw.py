@@ -4,6 +4,10 @@
 and so on). Each function reads them, cleans the tables it needs (children
 always against cleaned parents), builds the star schema where needed and runs
 one job. Everything is lazy until the caller acts on the result.
+
+With the session setting ``marketlake.read.format`` set to ``csv``, the extracts
+are CSV exports with a header instead (``raw_customers.csv`` and so on, files or
+folders). The two stream jobs always read Parquet.
 """
 
 from __future__ import annotations

@@ -49,7 +49,7 @@ CLEANING_PARENTS = {"orders": ("customers",), "order_items": ("orders", "product
                     "payments": ("orders", "customers"), "reviews": ("orders", "customers")}
 
 
-def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str = "parquet", tables=schemas.TABLE_ORDER) -> DataFrame:
+def clean_all(spark: SparkSession, raw_base: str, out_base: str, fmt: str | None = None, tables=schemas.TABLE_ORDER) -> DataFrame:
     """Clean the nine raw extracts, parents first, and write the clean tables.
 
     With ``tables``, only these and the parents that their cleaners read are written.

@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.sources.raw import ORDER, raw_path, raw_schema, export_order, null_read_tokens
-
-# Quoted values may hold line breaks, so a file is read as a whole; an export of
-# many files is read in parallel. White space around values belongs to them.
-EXPORT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
-                  "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+from marketlake.sources.raw import ORDER, export_order, null_read_tokens, raw_path, raw_schema, read_csv_export
 
 
 def land_csv_extracts(spark: SparkSession, export_base: str, raw_base: str) -> DataFrame:
@@ -25,7 +20,7 @@ def land_csv_extracts(spark: SparkSession, export_base: str, raw_base: str) -> D
     parts = []
     for table in schemas.TABLE_ORDER:
         columns = list(schemas.raw_columns(table))
-        rows = spark.read.schema(raw_schema(table)).options(**EXPORT_OPTIONS).csv(raw_path(export_base, table, "csv"))
+        rows = read_csv_export(spark, raw_path(export_base, table, "csv"))
         rows = null_read_tokens(rows.select(*columns, export_order("csv").alias(ORDER)), columns)
         path = raw_path(raw_base, table)
         rows.orderBy(ORDER).select(*columns).write.mode("overwrite").parquet(path)
