@@ -45,6 +45,7 @@ def close_pairs(distinct: DataFrame, bits: int = 3) -> DataFrame:
     """Pairs (a, b), a < b, of the distinct values in column f that differ in 1 to `bits` bits; bits at most 3.
 
     A value has a bounded number of neighbours (41,664 + 2,016 + 64 for three bits), so pairs grow with the input, not with its square.
+    Both sides hold each value once per mask, which Spark's size estimates do not see: merged, they never pass through the driver.
     """
     table = distinct.select("f", *[F.bit_count(F.col("f").bitwiseXOR(F.lit(_pivot(i)))).cast("byte").alias(f"p{i}") for i in range(PIVOTS)])
     keyed = table.select("*", F.posexplode(F.array(*_block_keys(bits))).alias("mask", "key"))
@@ -53,7 +54,7 @@ def close_pairs(distinct: DataFrame, bits: int = 3) -> DataFrame:
     for i in range(PIVOTS):
         near &= F.abs(F.col(f"l.p{i}") - F.col(f"r.p{i}")) <= bits
     near &= F.bit_count(F.col("l.f").bitwiseXOR(F.col("r.f"))) <= bits
-    return left.join(right, near).select(F.col("l.f").alias("a"), F.col("r.f").alias("b")).distinct()
+    return left.join(right.hint("merge"), near).select(F.col("l.f").alias("a"), F.col("r.f").alias("b")).distinct()
 
 
 def _grouped(distinct: DataFrame, bits: int) -> DataFrame:

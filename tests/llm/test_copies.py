@@ -55,6 +55,15 @@ def test_simhash_groups(spark, odd_docs):
     assert simhash.near_copies(docs.limit(0)).count() == 0
 
 
+def test_fingerprint_pairs_are_not_broadcast(spark, capsys):
+    """Small tables grow 20 times before they are joined, so the driver must not gather them."""
+    prints = spark.createDataFrame([(0,), (7,), (1 << 40,), (255,)], "f long")
+    pairs = simhash.close_pairs(prints)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 7), (0, 1 << 40)}
+    pairs.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
     rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, a), (None, "alone here"), (None, "alone here"), (8, " "), (9, None), (10, "")]
@@ -178,8 +187,6 @@ def test_top_products_with_ties(spark):
     assert top_products(rows.where("id = 0"), rows.where("id < 3"), k=7).count() == 2
 
 
-
-
 def test_top_products_of_long_and_short_vectors(spark):
     """Lengths far apart end queries early; products beyond 2**53 stay exact."""
     rng = np.random.default_rng(5)
