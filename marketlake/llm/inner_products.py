@@ -153,7 +153,8 @@ def _searched(queries: DataFrame, vectors: DataFrame, shared: Broadcast, k: int)
         if found:
             yield result()
 
-    return packs.join(blocks, "group").select("q_ids", "q", "floor", "ids", "v").mapInArrow(search, "query_id long, vec_id long, score long")
+    # packs hold every query once per group, which size estimates do not see: merged, they never pass through the driver
+    return packs.join(blocks.hint("merge"), "group").select("q_ids", "q", "floor", "ids", "v").mapInArrow(search, "query_id long, vec_id long, score long")
 
 
 def top_products(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:

@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketlake.llm import passages, simhash, vector_copies
+from marketlake.llm import inner_products, passages, simhash, vector_copies
 from marketlake.llm.components import components
 from marketlake.llm.inner_products import top_products
 
@@ -187,6 +188,16 @@ def test_top_products_with_ties(spark):
     assert top_products(rows.where("id = 0"), rows.where("id < 3"), k=7).count() == 2
 
 
+def test_packed_queries_are_not_broadcast(spark, capsys):
+    """Queries are repeated for each group of vectors, so the driver must not gather them."""
+    rows = spark.createDataFrame([(i, [float(i), 1.0], float(i)) for i in range(5)], "id long, v array<double>, length double")
+    shared = spark.sparkContext.broadcast(np.eye(2))
+    found = inner_products._searched(rows.select("id", "v", F.lit(float("-inf")).alias("floor")), rows, shared, k=2)
+    assert {r.vec_id for r in found.where("query_id = 4").collect()} >= {2, 3}
+    found.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_top_products_of_long_and_short_vectors(spark):
     """Lengths far apart end queries early; products beyond 2**53 stay exact."""
     rng = np.random.default_rng(5)
