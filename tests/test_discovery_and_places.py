@@ -299,3 +299,8 @@ def test_review_phrases(spark, case):
     got = {r.phrase: (r.reviews, r.mean_score) for r in from_raw.review_phrases(spark, base).collect()}
     assert got.keys() == scores.keys()
     assert all(n == len(scores[p]) and math.isclose(mean, sum(scores[p]) / n) for p, (n, mean) in got.items())
+
+
+def test_a_text_is_split_into_words_once(spark):
+    """Splitting it again for each phrase takes time that grows with the square of its length."""
+    assert str(insights._phrases("text", 3)).count("regexp_extract_all") == 1
