@@ -16,6 +16,8 @@ from marketlake.session import run_dir
 
 #: Texts of this many characters or more are compared by their SHA-256, which is as long.
 LONG_TEXT = 64
+#: Rows searched for repeated values before a larger table is tested as a whole, and groups of equal rows compared at once.
+NEIGHBOURS, GROUPS = 100_000, 64
 
 
 def _comparable(c: str) -> Column:
@@ -38,43 +40,61 @@ def smallest_keys(columns: int, agreements: set[frozenset[int]]) -> list[frozens
     return found
 
 
+def _digest(columns: list[str]) -> Column:
+    """128 bits that tell the values of these columns apart, nulls included."""
+    nulls = F.concat(F.lit(""), *[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns).alias(f"d{seed}") for seed in (1, 2)])
+
+
 def _agreements(rows: DataFrame, keys: list[frozenset[int]]) -> dict[frozenset[int], set[frozenset[int]]]:
-    """For each set of columns that is no key, in which columns pairs of its equal rows agree; nothing for a key.
+    """For each set of columns that is no key, in which columns some pairs of its equal rows agree; nothing for a key.
 
-    Of the rows that are equal in a set only the smallest and the largest are compared, which are combined before the
-    shuffle. There are at most as many agreements as sets of columns.
+    Only digests of the sets are shuffled. Of the rows that are equal in a set, some of the smallest groups are looked
+    up again, and in each the smallest and the largest row are compared.
     """
     columns = rows.columns
-    # one bit for each column that is left out, the first column's being the highest
-    number = {sum(1 << (len(columns) - 1 - i) for i in range(len(columns)) if i not in key): key for key in keys}
-    ends = rows.groupingSets([[columns[i] for i in sorted(key)] for key in keys], *columns).agg(
-        F.grouping_id().alias("number"), F.min(F.struct(*columns)).alias("low"), F.max(F.struct(*columns)).alias("high"))
+    digests = F.posexplode(F.array(*[_digest([columns[i] for i in sorted(key)]) for key in keys])).alias("number", "digest")
+    repeated = rows.select(digests).groupBy("number", "digest").agg(F.count("*").alias("n")).where("n > 1")
+    groups = repeated.groupBy("number", F.pmod("digest.d1", F.lit(GROUPS))).agg(F.min(F.struct("n", "digest")).alias("least")).select("number", "least.digest")
+    members = rows.select(F.struct(*columns).alias("row"), digests).join(F.broadcast(groups), ["number", "digest"])
+    ends = members.groupBy("number", "digest").agg(F.min("row").alias("low"), F.max("row").alias("high"))
     same = [F.when(F.col(f"low.{c}").eqNullSafe(F.col(f"high.{c}")), F.lit(i)) for i, c in enumerate(columns)]
-    agreed = ends.select("number", F.array_compact(F.array(*same)).alias("columns")).where(F.size("columns") < len(columns)).distinct()
     found: dict = {}
-    for left_out, agreement in agreed.collect():
-        found.setdefault(number[left_out], set()).add(frozenset(agreement))
+    for number, agreement in ends.select("number", F.array_compact(F.array(*same)).alias("columns")).distinct().collect():
+        found.setdefault(keys[number], set()).add(frozenset(agreement))
     return found
 
 
+def _neighbours(rows: DataFrame, count: int) -> DataFrame:
+    """Some of the rows, with others that share a value with them."""
+    share = -(-count * len(rows.columns) // NEIGHBOURS)
+    return rows.where(reduce(lambda a, b: a | b, [F.pmod(F.xxhash64(c), F.lit(share)) == 0 for c in rows.columns])).limit(2 * NEIGHBOURS)
+
+
 def minimal_keys(table: DataFrame, columns) -> DataFrame | None:
     """All minimal keys of a table's different, not wholly null rows: (key_columns, null_rows); None with fewer than two rows.
 
-    Pairs of rows that agree in some columns rule out all subsets of these at once. The smallest sets not ruled out are
-    tested against all rows; each is proven to be a key or yields further pairs. What remains is complete and minimal.
+    Pairs of rows that agree in some columns rule out all subsets of these at once. Of a large table, some rows are
+    searched for such pairs first. The smallest sets not ruled out are then tested against all rows; each is proven to
+    be a key or yields further pairs. What remains is complete and minimal.
     """
     spark, columns = table.sparkSession, list(columns)
     path = run_dir(spark, "different-rows")
     drop_empty_rows(table, columns).select(*[_comparable(c).alias(c) for c in columns]).distinct().write.parquet(path)
     rows = spark.read.parquet(path)
-    agreements, proven = set(), set()
-    while open_ := [k for k in smallest_keys(len(columns), agreements) if k not in proven]:
-        found = _agreements(rows, open_)
-        proven.update(k for k in open_ if k not in found)
-        agreements.update(*found.values())
-    keys = sorted(smallest_keys(len(columns), agreements), key=sorted)
-    if keys == [frozenset()]:
+    count, agreements = rows.count(), set()
+    if count < 2:
         return None
+    if count > NEIGHBOURS:
+        part = f"{path}-neighbours"
+        _neighbours(rows, count).write.parquet(part)
+    for tested in ([spark.read.parquet(part)] if count > NEIGHBOURS else []) + [rows]:
+        proven = set()
+        while open_ := [k for k in smallest_keys(len(columns), agreements) if k not in proven]:
+            found = _agreements(tested, open_)
+            proven.update(k for k in open_ if k not in found)
+            agreements.update(*found.values())
+    keys = sorted(smallest_keys(len(columns), agreements), key=sorted)
     nulls = [F.count_if(reduce(lambda a, b: a | b, [F.col(columns[i]).isNull() for i in key])) for key in keys]
     listed = [F.struct(F.lit(",".join(columns[i] for i in sorted(key))).alias("key_columns"), n.alias("null_rows")) for key, n in zip(keys, nulls)]
     return rows.agg(F.array(*listed).alias("keys")).select(F.inline("keys"))

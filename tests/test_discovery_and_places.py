@@ -136,6 +136,23 @@ def test_keys_of_tiny_tables(spark):
     assert keys([(None, "1", "x"), (None, "2", "x"), ("1", "1", "x")]) == [("a,b", 2)]
 
 
+def test_keys_of_tables_larger_than_the_first_search(spark, monkeypatch):
+    """Made-up rows: a and b together tell them apart, except for one pair that only c does."""
+    monkeypatch.setattr(discovery, "NEIGHBOURS", 20)
+    rows = [(str(i // 20), str(i % 20), "x", None) for i in range(400)] + [("3", "3", "y", None)]
+    found = discovery.minimal_keys(spark.createDataFrame(rows, "a string, b string, c string, d string"), list("abcd"))
+    assert [tuple(r) for r in found.collect()] == [("a,b,c", 0)]
+
+
+def test_only_digests_are_shuffled_to_find_keys(spark, monkeypatch, capsys):
+    """Grouping the rows themselves for each set of columns takes many times the table's size."""
+    rows = spark.createDataFrame([("1", "2")], "a string, b string")
+    monkeypatch.setattr(type(rows), "collect", lambda df: df.explain() or [])
+    discovery._agreements(rows, [frozenset([0])])
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert exchanges and not any("(a#" in line for line in exchanges)
+
+
 def test_inclusion_discovery(spark, case):
     base = case[0]
     counts = {}
