@@ -52,6 +52,19 @@ def test_revenue_from_files_in_any_order(spark, base):
     assert _rows(revenue_stream.current_monthly_revenue(spark, f"{work}/revenue")) == _rows(from_raw.monthly_revenue(spark, base))
 
 
+def test_batches_do_not_multiply_with_the_files(spark, data_dir, monkeypatch):
+    """Each batch is joined with whole tables, so one batch per file would take time that grows with the square of the export."""
+    base = tempfile.mkdtemp(prefix="many-files-")
+    for table in ("orders", "order_items", "customers", "products", "sellers"):
+        spark.read.parquet(raw_path(f"{data_dir}/sf0.001", table)).repartition(3).write.parquet(raw_path(base, table))
+    batches = []
+    for module, name in ((order_stream, "merge_orders_batch"), (revenue_stream, "merge_items_batch")):
+        monkeypatch.setattr(module, name, lambda *a, merge=getattr(module, name): batches.append(a[-1]) or merge(*a))
+    assert _rows(from_raw.stream_clean_orders(spark, base)) == _rows(from_raw.clean_orders(spark, base))
+    assert _rows(from_raw.stream_monthly_revenue(spark, base)) == _rows(from_raw.monthly_revenue(spark, base))
+    assert batches == [0, 0]
+
+
 def test_an_earlier_row_replaces_a_later_one(spark):
     """Two made-up copies of one order: the later one arrives first."""
     work = tempfile.mkdtemp(prefix="copies-")
