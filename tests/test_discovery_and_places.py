@@ -269,6 +269,13 @@ def test_export_changes(spark):
     assert changes.table_changes(tables[0], tables[0], ["k", "v"], ["k"]).count() == 0
 
 
+def test_changes_shuffle_each_record_once(spark):
+    """Made-up rows."""
+    tables = [spark.createDataFrame(rows, "k string, v string") for rows in ([("1", "a")], [("2", "b")])]
+    plan = changes.table_changes(*tables, ["k", "v"], ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(record") == 1
+
+
 def test_installment_mix(spark, case):
     base, clean, fact = case
     ticket, orders = defaultdict(Decimal), {o.order_id: o.order_purchase_timestamp for o in clean["orders"].itertuples()}
