@@ -4,6 +4,7 @@ Runs on the small table set and on the odd set (nulls, repeated rows and
 repeated keys).
 """
 
+import re
 from decimal import Decimal
 
 import pandas as pd
@@ -84,3 +85,9 @@ def test_filter_matching_nothing(spark, data_dir):
     row = metrics.kpi_summary(fact, "1990-01-01", "1990-01-02").collect()[0]
     assert (row.total_revenue, row.total_orders, row.avg_ticket, row.items_sold,
             row.avg_shipping_cost_per_order) == (None, 0, None, 0, None)
+
+
+def test_points_are_parsed_after_copies_are_dropped(spark, data_dir):
+    plan = from_raw.clean_geolocation(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"regexp_extract\([^#]*geolocation_lat", plan)
+    assert not re.search(r"regexp_extract\([^#]*geolocation_lat", plan[plan.index("Aggregate"):])
