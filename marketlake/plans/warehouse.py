@@ -26,9 +26,15 @@ from marketlake.plans import cleaning, integrity, metrics, model
 from marketlake.operators.rows import drop_empty_rows, drop_exact_copies
 from marketlake.sources.raw import read_if_stored, read_raw_catalog
 
+
+# Most of the stored text is ids in hexadecimal digits, which Spark's default codec does not make smaller.
+PARQUET_OPTIONS = {"compression": "zstd"}
+
+
 def _write_counted(df: DataFrame, path: str, fmt: str = "parquet", **options) -> int:
     """Write ``df`` (replacing ``path``) and return the number of rows written."""
     obs = Observation()
+    options = {**PARQUET_OPTIONS, **options} if fmt == "parquet" else options
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**options).format(fmt).save(path)
     return int(obs.get["rows"])
 
@@ -220,7 +226,7 @@ def refresh_clean_tables(spark: SparkSession, export_base: str, published_base:
     if all(r.violations == 0 for r in report):
         folder = _new_version(published_base)
         for table in schemas.TABLE_ORDER:
-            typed[table].write.mode("overwrite").parquet(f"{folder}/{table}")
+            typed[table].write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{folder}/{table}")
         _log_publication(spark, published_base, folder)
     return result
 
@@ -247,25 +253,35 @@ OPTIONAL_REFERENCES = (("products", "product_category_name"),)
 STAR_SCHEMA = "analytics"
 
 
-def broken_rules(df: DataFrame, table: str, published: dict) -> DataFrame:
-    """The rows with broken_rules, the declared rules that each breaks against the published parents, and ``changed``."""
-    broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.REQUIRED_COLUMNS[table]]
-    columns, changed = df.columns, F.lit(False)
+def offending_values(df: DataFrame, table: str, published: dict) -> dict:
+    """The key values that repeat, and the references without a published parent, each under the columns that hold them.
+
+    Only these columns are shuffled, not the rows.
+    """
+    found = {}
     keys = schemas.PRIMARY_KEYS.get(table)
     if keys:
-        repeated = df.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1")
-        df = df.join(repeated, list(keys), "left")
-        missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-        broken.append(F.when(missing | F.col("_n").isNotNull(), F.lit("primary_key")))
+        found["primary_key", tuple(keys)] = df.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").select(*keys)
     for child, column, parent, parent_column in schemas.FOREIGN_KEYS:
         if child == table:
-            known = published[parent].select(F.col(parent_column).alias(column), F.lit(True).alias(f"_known_{column}"))
-            df = df.join(known, column, "left")
-            orphan = F.col(column).isNotNull() & F.col(f"_known_{column}").isNull()
-            if (table, column) in OPTIONAL_REFERENCES:
-                changed = orphan
-            else:
-                broken.append(F.when(orphan, F.lit(f"foreign_key:{column}")))
+            known = published[parent].select(F.col(parent_column).alias(column))
+            found[f"foreign_key:{column}", (column,)] = df.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+    return found
+
+
+def broken_rules(df: DataFrame, table: str, offending: dict) -> DataFrame:
+    """The rows with broken_rules, the declared rules that each breaks given the ``offending_values``, and ``changed``."""
+    broken = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in schemas.REQUIRED_COLUMNS[table]]
+    columns, changed = df.columns, F.lit(False)
+    for (rule, held_by), values in offending.items():
+        df = df.join(values.withColumn(f"_{rule}", F.lit(True)), list(held_by), "left")
+        breaks = F.col(f"`_{rule}`").isNotNull()
+        if rule == "primary_key":
+            breaks |= reduce(lambda a, b: a | b, [F.col(k).isNull() for k in held_by])
+        if (table, held_by[0]) in OPTIONAL_REFERENCES and rule != "primary_key":
+            changed = breaks
+        else:
+            broken.append(F.when(breaks, F.lit(rule)))
     return df.select(*columns, F.array_compact(F.array(*broken)).alias("broken_rules"), changed.alias("changed"))
 
 
@@ -280,18 +296,20 @@ def publish_warehouse(spark: SparkSession, clean: dict, published_base: str) ->
     folder = _new_version(published_base)
     published, report = {}, []
     for table in PUBLISHING_ORDER:
-        judged = broken_rules(clean[table], table, published).withColumn("kept", F.size("broken_rules") == 0)
-        judged.write.parquet(f"{folder}/judged/{table}")
-        judged = spark.read.schema(judged.schema).parquet(f"{folder}/judged/{table}")
-        kept = judged.where("kept")
+        offending = {}
+        for (rule, held_by), values in offending_values(clean[table], table, published).items():
+            path = f"{folder}/offending/{table}/{'-'.join(held_by)}"
+            values.write.parquet(path)  # their stored size tells Spark how to join them
+            offending[rule, held_by] = spark.read.schema(values.schema).parquet(path)
+        judged = broken_rules(clean[table], table, offending)
+        kept, changed = judged.where(F.size("broken_rules") == 0), 0
         for child, column in OPTIONAL_REFERENCES:
             if child == table:
-                kept.where("changed").select(*schemas.PRIMARY_KEYS[table], column).write.parquet(f"{folder}/removed_categories")
+                changed = _write_counted(kept.where("changed").select(*schemas.PRIMARY_KEYS[table], column), f"{folder}/removed_categories")
                 kept = kept.withColumn(column, F.when(~F.col("changed"), F.col(column)))
-        kept.select(*clean[table].columns).write.parquet(f"{folder}/{table}")
-        judged.where("not kept").select(*clean[table].columns, "broken_rules").write.parquet(f"{folder}/quarantine/{table}")
-        counts = judged.agg(F.count_if("kept"), F.count_if(~F.col("kept")), F.count_if(F.col("kept") & F.col("changed"))).first()
-        report.append((table, *counts))
+        n_kept = _write_counted(kept.select(*clean[table].columns), f"{folder}/{table}")
+        aside = judged.where(F.size("broken_rules") > 0).select(*clean[table].columns, "broken_rules")
+        report.append((table, n_kept, _write_counted(aside, f"{folder}/quarantine/{table}"), changed))
         published[table] = read_clean_tables(spark, folder, (table,))[table]
     for name, df in model.star_schema(published).items():
         report.append((name, _write_counted(df, f"{folder}/{STAR_SCHEMA}/{name}"), None, None))

@@ -109,6 +109,21 @@ def test_publish_sets_offenders_aside(spark, written):
     assert spark.table("analytics.fact_order_items").count() == report["fact_order_items"].rows_published
 
 
+def test_rows_are_judged_without_shuffling_them(spark, written):
+    clean = warehouse.read_clean_tables(spark, written[0])
+    (first, _), (second, customer) = [(r.order_id, r.customer_id) for r in clean["orders"].orderBy("order_id").limit(2).collect()]
+    offending = {}
+    for rule, column, value in (("primary_key", "order_id", first), ("foreign_key:customer_id", "customer_id", customer)):
+        path = f"{tempfile.mkdtemp(prefix='offending-')}/{column}"
+        spark.createDataFrame([(value,)], f"{column} string").write.parquet(path)
+        offending[rule, (column,)] = spark.read.parquet(path)
+    judged = warehouse.broken_rules(clean["orders"], "orders", offending)
+    assert "hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
+    found = {r.order_id: r.broken_rules for r in judged.collect()}
+    assert "primary_key" in found[first] and "foreign_key:customer_id" in found[second] and "primary_key" not in found[second]
+    assert len(found) == clean["orders"].count()
+
+
 def test_refresh_publishes_all_or_nothing(spark, written):
     out, _ = written
     clean = warehouse.read_clean_tables(spark, out)
