@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.plans import cleaning, integrity, metrics, model
+from marketlake.session import remove_run_dir
 from marketlake.operators.rows import drop_empty_rows, drop_exact_copies
 from marketlake.sources.raw import read_if_stored, read_raw_catalog
 
@@ -215,20 +216,20 @@ def read_published(spark: SparkSession, published_base: str) -> dict | None:
 def refresh_clean_tables(spark: SparkSession, export_base: str, published_base: str) -> DataFrame:
     """Load the CSV exports, check every rule, and publish all nine tables or none.
 
-    Returns (table_name, rows, violations). The tables are published (a new
-    version folder plus one log row) only when every table has 0 violating
-    rows; otherwise the earlier publication stays current.
+    Returns (table_name, rows, violations). The files are parsed once, into a new
+    version folder, whose tables are then checked. The folder is published (one
+    log row) only when every table has 0 violating rows; otherwise it is removed
+    and the earlier publication stays current.
     """
-    typed = load_typed_csv(spark, export_base)
-    report = integrity.violations_per_table(typed).collect()
-    result = _report(spark, [(r.table_name, r.rows, r.violations) for r in report],
-                     "table_name string, rows long, violations long")
+    folder = _new_version(published_base)
+    for table, df in load_typed_csv(spark, export_base).items():
+        df.write.options(**PARQUET_OPTIONS).parquet(f"{folder}/{table}")
+    report = integrity.violations_per_table(read_clean_tables(spark, folder)).collect()
     if all(r.violations == 0 for r in report):
-        folder = _new_version(published_base)
-        for table in schemas.TABLE_ORDER:
-            typed[table].write.mode("overwrite").options(**PARQUET_OPTIONS).parquet(f"{folder}/{table}")
         _log_publication(spark, published_base, folder)
-    return result
+    else:
+        remove_run_dir(spark, folder)
+    return _report(spark, [(r.table_name, r.rows, r.violations) for r in report], "table_name string, rows long, violations long")
 
 
 def build_star_schema(spark: SparkSession, clean: dict, register: bool = True) -> DataFrame:

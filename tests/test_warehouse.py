@@ -124,6 +124,19 @@ def test_rows_are_judged_without_shuffling_them(spark, written):
     assert len(found) == clean["orders"].count()
 
 
+def test_refresh_parses_the_export_once(spark, written, monkeypatch):
+    clean = warehouse.read_clean_tables(spark, written[0])
+    export, published = tempfile.mkdtemp(prefix="export-"), tempfile.mkdtemp(prefix="published-")
+    warehouse.export_clean_csv(spark, clean, export)
+    checked = {}
+    check = integrity.violations_per_table
+    monkeypatch.setattr(integrity, "violations_per_table", lambda tables: checked.update(tables) or check(tables))
+    report = warehouse.refresh_clean_tables(spark, export, published).collect()
+    assert {r.table_name: r.rows for r in report} == written[1]
+    assert all("parquet" in df._jdf.queryExecution().optimizedPlan().toString() for df in checked.values())
+    assert any(r.violations for r in report) and not os.listdir(published)  # a rejected version leaves nothing
+
+
 def test_refresh_publishes_all_or_nothing(spark, written):
     out, _ = written
     clean = warehouse.read_clean_tables(spark, out)
