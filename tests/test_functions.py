@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from marketlake import schemas
 from marketlake.functions.numbers import parse_number, parse_whole, round_half_away, to_money
-from marketlake.functions.text import normalize_text, recode, title_case
+from marketlake.functions.text import normalize_text, normalize_text_sql, recode, title_case, title_case_sql
 from marketlake.functions.timestamps import parse_timestamp
 from marketlake.operators.modes import impute_by_mode
 from marketlake.operators.rows import drop_exact_copies, keep_first
@@ -34,6 +34,10 @@ def test_title_case(spark):
         "Santa D'Oeste", "Mogi-Mirim", "Sao Paulo", "3Rd Ave", None]
 
 
+def test_each_step_of_a_text_rule_is_computed_once():
+    assert title_case_sql(normalize_text_sql("c")).count("ISO-8859-1") == 1
+
+
 def test_parse_timestamp(spark):
     values = ["2017-04-03 10:00:00", "03/04/2017 10:00", "2017-04-03T10:00:05", "2017-04-03",
               "31/02/2017", "15/13/2017", "??", "2017-04-03 24:00:00", " 01/01/2018 ", None]
