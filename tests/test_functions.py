@@ -123,3 +123,11 @@ def test_first_copy_survives_after_parent_filter(spark):
     assert row.order_approved_at == dt.datetime(2017, 1, 10, 10)
     assert row.order_delivered_carrier_date is None
     assert row.order_delivered_customer_date == dt.datetime(2017, 1, 7)
+
+
+def test_rules_on_columns_are_compiled():
+    """Spark interprets lambdas; rules that run on every row need none when their value is a column."""
+    from marketlake.functions import numbers, text, timestamps
+    for rule in (text.title_case_sql("city"), text.in_domain_sql("state", ("SP", "RJ")), numbers.keep_within_sql("zip", (0, 9, True, True)),
+                 timestamps.within_period_sql("bought", ("2016-01-01 00:00:00", "2018-12-31 00:00:00"))):
+        assert "->" not in rule
