@@ -160,7 +160,7 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "
 LINE_BREAK_TABLES = ("customers",)
 
 
-def export_clean_csv(spark: SparkSession, clean: dict, out_base: str) -> DataFrame:
+def export_clean_csv(spark: SparkSession, clean: dict, out_base: str, compression: str = "none") -> DataFrame:
     """Write each clean table as a header CSV folder, replacing earlier exports.
 
     Nulls are empty fields, timestamps are written to the second, values with
@@ -170,7 +170,7 @@ def export_clean_csv(spark: SparkSession, clean: dict, out_base: str) -> DataFra
     counts = []
     for table in schemas.TABLE_ORDER:
         path = f"{out_base.rstrip('/')}/{table}"
-        counts.append((table, _write_counted(clean[table], path, "csv", **CSV_OPTIONS)))
+        counts.append((table, _write_counted(clean[table], path, "csv", compression=compression, **CSV_OPTIONS)))
     return _report(spark, counts, "table_name string, rows_written long")
 
 
@@ -360,7 +360,7 @@ def nightly_refresh(spark: SparkSession, raw_base: str, work_base: str) -> DataF
     rows = []
     cleaned = clean_all(spark, raw_base, f"{work}/clean").collect()
     rows += [("clean", r.table_name, r.rows) for r in cleaned]
-    exported = export_clean_csv(spark, read_clean_tables(spark, f"{work}/clean"), f"{work}/export").collect()
+    exported = export_clean_csv(spark, read_clean_tables(spark, f"{work}/clean"), f"{work}/export", "gzip").collect()
     rows += [("export", r.table_name, r.rows_written) for r in exported]
     for r in publish_warehouse(spark, load_typed_csv(spark, f"{work}/export"), f"{work}/published").collect():
         rows.append(("star" if r.object_name in STAR_OBJECTS else "published", r.object_name, r.rows_published))

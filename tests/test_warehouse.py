@@ -51,6 +51,16 @@ def test_csv_round_trip(spark, written):
     assert header.startswith("product_id,product_category_name,product_name_length")
 
 
+def test_compressed_csv_round_trip(spark, written):
+    clean = warehouse.read_clean_tables(spark, written[0])
+    export = tempfile.mkdtemp(prefix="export-")
+    warehouse.export_clean_csv(spark, clean, export, "gzip")
+    assert all(f.endswith(".csv.gz") for f in os.listdir(f"{export}/orders") if f.startswith("part-"))
+    typed = warehouse.load_typed_csv(spark, export)
+    for table in schemas.TABLE_ORDER:
+        assert _rows(typed[table]) == _rows(clean[table])
+
+
 def test_csv_keeps_padding_quotes_and_line_breaks(spark, written):
     clean = dict(warehouse.read_clean_tables(spark, written[0]))
     # Made-up person ids, a column that keeps its raw text.
